@@ -5,10 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.operators import anomalies as A
+from logsift.operators import clients as C
+from logsift.operators import extended as X
 from logsift.operators import ingest as I
+from logsift.operators import labels as L
+from logsift.operators import quality as Q
+from logsift.operators import sessions as SE
+from logsift.operators import sketches as SK
+from logsift.operators import synth as Y
+from logsift.operators import timeseries as TS
 from logsift.operators import traffic as T
-from logsift.plans.common import load_requests
-from logsift.sources.tables import read_access_lines, read_servers
+from logsift.plans.common import load_extended_requests, load_requests
+from logsift.sources.tables import (
+    read_access_lines,
+    read_ip_labels,
+    read_servers,
+    read_synth_runs,
+    read_traffic_profiles,
+)
 
 
 def scan_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,3 +163,158 @@ def rate_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_found_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.not_found_profile(load_requests(spark, data_dir))
+
+
+# Time series -------------------------------------------------------------------
+
+def requests_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.requests_per_minute(load_requests(spark, data_dir))
+
+
+def request_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.request_volume_spikes(load_requests(spark, data_dir))
+
+
+def error_rate_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.error_rate_surges(load_requests(spark, data_dir))
+
+
+def server_error_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.server_error_surges(load_requests(spark, data_dir, with_server=True))
+
+
+def ewma_traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.ewma_traffic_alerts(load_requests(spark, data_dir))
+
+
+# Sessions and clients ------------------------------------------------------------
+
+def ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SE.ip_sessions(load_requests(spark, data_dir))
+
+
+def url_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SE.url_transitions(load_requests(spark, data_dir))
+
+
+def distinct_ips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.distinct_ips_per_hour(load_requests(spark, data_dir))
+
+
+def ip_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.ip_first_last_seen(load_requests(spark, data_dir))
+
+
+def new_ips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.new_ips_per_day(load_requests(spark, data_dir))
+
+
+# Data quality ----------------------------------------------------------------------
+
+def dedupe_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.logged_lines(read_access_lines(spark, data_dir))
+
+
+def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.malformed_line_report(read_access_lines(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.late_arrival_report(load_requests(spark, data_dir, with_server=True, with_arrival=True))
+
+
+def server_offset_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.server_offset_check(load_requests(spark, data_dir, with_server=True), read_servers(spark, data_dir))
+
+
+def unknown_server_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.unknown_server_lines(read_access_lines(spark, data_dir), read_servers(spark, data_dir))
+
+
+def sample_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.sample_log_lines(I.logged_lines(read_access_lines(spark, data_dir)))
+
+
+# Labels ----------------------------------------------------------------------------
+
+def latest_ip_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.latest_ip_labels(read_ip_labels(spark, data_dir))
+
+
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.label_conflicts(read_ip_labels(spark, data_dir))
+
+
+def labeled_ip_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.labeled_ip_activity(L.latest_ip_labels(read_ip_labels(spark, data_dir)),
+                                 A.ip_error_profile(load_requests(spark, data_dir)))
+
+
+def detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.detector_evaluation(L.latest_ip_labels(read_ip_labels(spark, data_dir)),
+                                 A.ip_error_profile(load_requests(spark, data_dir)))
+
+
+def crawler_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.crawler_traffic_share(load_requests(spark, data_dir, with_server=True),
+                                   L.latest_ip_labels(read_ip_labels(spark, data_dir)),
+                                   read_servers(spark, data_dir))
+
+
+# Extended fields and sketches ----------------------------------------------------------
+
+def ingest_extended_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_extended_requests(spark, data_dir)
+
+
+def user_agent_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.user_agent_breakdown(load_extended_requests(spark, data_dir))
+
+
+def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.referrer_hosts(load_extended_requests(spark, data_dir))
+
+
+def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from logsift.operators.ingest import ingest_requests
+
+    raw = I.extract_extended_fields(read_access_lines(spark, data_dir))
+    return SK.response_time_percentiles(ingest_requests(raw, extra=["server", "response_time"]))
+
+
+def approx_distinct_ips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.approx_distinct_ips_per_hour(load_requests(spark, data_dir))
+
+
+def approx_distinct_urls_per_server(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.approx_distinct_urls_per_server(load_requests(spark, data_dir, with_server=True))
+
+
+def heavy_hitter_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.heavy_hitter_ips(load_requests(spark, data_dir))
+
+
+def response_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.response_size_quantiles(load_requests(spark, data_dir))
+
+
+# Synthetic traffic -----------------------------------------------------------------
+
+def validate_synth_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (Y.validate_synth_runs(read_synth_runs(spark, data_dir), read_traffic_profiles(spark, data_dir))
+            .select("run_id", "valid", "reason"))
+
+
+def generate_normal_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Y.generate_normal_traffic(spark, read_synth_runs(spark, data_dir), read_traffic_profiles(spark, data_dir))
+
+
+def generate_mixed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Y.generate_mixed_traffic(spark, read_synth_runs(spark, data_dir), read_traffic_profiles(spark, data_dir))
+
+
+def format_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs, profiles = read_synth_runs(spark, data_dir), read_traffic_profiles(spark, data_dir)
+    rows = (Y.generate_normal_traffic(spark, runs, profiles)
+            .unionByName(Y.generate_mixed_traffic(spark, runs, profiles).drop("is_attack")))
+    return Y.format_log_lines(rows)
