@@ -220,5 +220,5 @@ def read_sessions(spark: SparkSession, sink: str) -> DataFrame:
     w = (Window.partitionBy("ip").orderBy(F.asc("session_start"), F.desc("session_end"))
          .rowsBetween(Window.unboundedPreceding, -1))
     covered = F.coalesce(F.max("session_end").over(w) >= F.col("session_end"), F.lit(False))
-    return (latest.where(~covered)
+    return (latest.withColumn("_covered", covered).where(~F.col("_covered")).drop("_covered")
             .withColumn("duration_seconds", F.unix_seconds("session_end") - F.unix_seconds("session_start")))
