@@ -47,7 +47,7 @@ def ip_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFram
     urls = (timed.select("ip", "sec", "url").distinct()
             .join(starts.select("ip", "sec", "session_start"), ["ip", "sec"])
             .groupBy("ip", "session_start")
-            .agg(F.count(F.lit(1)).alias("distinct_urls")))
+            .agg(F.count_distinct("url").alias("distinct_urls")))
     return (sessions.join(urls, ["ip", "session_start"])
             .select("ip",
                     F.timestamp_seconds("session_start").alias("session_start"),

@@ -122,9 +122,9 @@ def server_error_surges(requests: DataFrame, step: int = BUCKET_SECONDS, min_req
 EWMA_ALPHA = 0.1
 EWMA_ALERT_FACTOR = 3.0
 EWMA_ALERT_MIN_REQUESTS = 20
-#: Minutes folded per average.  Older minutes weigh (1 - alpha) ** 600 < 1e-27,
+#: Minutes folded per average.  Older minutes weigh (1 - alpha) ** 400 < 1e-18,
 #: far below double precision, so the fold equals the full recursion.
-EWMA_HORIZON = 600
+EWMA_HORIZON = 400
 
 
 def _ewma_fold(values: Column, alpha: float) -> Column:
