@@ -259,9 +259,18 @@ def merge_daily_flags(spark: SparkSession, table_dir: str, state_dir: str, day:
      .partitionBy("day").parquet(f"{state_dir}/daily_flags"))
 
 
+#: Stored daily flags (``day`` is the partition column).
+DAILY_FLAGS_SCHEMA = "ip string, high_volume boolean, high_error boolean, day date"
+
+
+def read_daily_flags(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The daily flag state; a state where no day flagged anyone reads as empty."""
+    return spark.read.schema(DAILY_FLAGS_SCHEMA).parquet(f"{state_dir}/daily_flags")
+
+
 def flag_registry(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per flagged ip: first and last flagged day, number of flagged days, and which detectors ever fired."""
-    flags = spark.read.parquet(f"{state_dir}/daily_flags")
+    flags = read_daily_flags(spark, state_dir)
     return (flags.groupBy("ip")
             .agg(F.min("day").alias("first_flag_day"), F.max("day").alias("last_flag_day"),
                  F.count(F.lit(1)).alias("flagged_days"),
@@ -277,7 +286,7 @@ def flag_history(spark: SparkSession, state_dir: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    flags = spark.read.parquet(f"{state_dir}/daily_flags").select("ip", "day")
+    flags = read_daily_flags(spark, state_dir).select("ip", "day")
     w = Window.partitionBy("ip").orderBy("day")
     island = F.date_sub(F.col("day"), F.row_number().over(w).cast("int"))
     return (flags.withColumn("island", island)
