@@ -3,12 +3,13 @@
 Each ``start_*`` function starts a query and returns its ``StreamingQuery``;
 each ``read_*`` function reads the job's current result table.
 
-Delivery copies are removed with streaming deduplication on
-(file_path, line_no).  Jobs whose contract has no lateness cut-off keep that
-key set for the stream's lifetime (use the RocksDB state store at scale); jobs
-with an event-time lateness of one hour include the request time in the key
-under a watermark, so their state is bounded: a copy or request arriving more
-than an hour behind the watermark is dropped, and everything else counts once.
+Jobs without a lateness cut-off (ingest, status counts) keep the earliest
+delivery of every logged line in streaming state for the stream's lifetime, so
+each line counts once however late a copy arrives; use the RocksDB state store
+at scale.  Windowed jobs tolerate one hour of event-time lateness: they
+deduplicate on (file_path, line_no, request time) under a watermark, so their
+state is bounded; a request arriving more than an hour behind the watermark is
+dropped and every other request counts once.
 """
 
 from __future__ import annotations
@@ -18,7 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsift.functions.columns import clean_text, is_error
-from logsift.operators.ingest import REQUEST_COLUMNS, add_time_parts, drop_malformed_lines, extract_log_fields, parse_log_timestamp
+from logsift.operators.ingest import (
+    FIELDS,
+    REQUEST_COLUMNS,
+    add_time_parts,
+    drop_malformed_lines,
+    extract_log_fields,
+    parse_log_timestamp,
+)
 from logsift.operators.timeseries import _surges, gap_filled
 from logsift.sources.tables import ACCESS_LINES_SCHEMA
 from logsift.streaming.sinks import latest_versions, versioned_writer
@@ -34,16 +42,32 @@ def read_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
             .parquet(landing_dir))
 
 
-def parse_stream(lines: DataFrame, keep_server: bool = False) -> DataFrame:
-    """Parse streamed lines into requests (copies not yet removed)."""
+def _fields(lines: DataFrame, keep_server: bool) -> DataFrame:
     extra = ["server"] if keep_server else []
-    fields = extract_log_fields(lines.select("value", "file_path", "line_no", *extra))
+    return extract_log_fields(lines.select("value", "file_path", "line_no", *extra))
+
+
+def _finish(fields: DataFrame) -> DataFrame:
     return fields.transform(drop_malformed_lines).transform(parse_log_timestamp).transform(add_time_parts)
 
 
-def unique_requests(lines: DataFrame, keep_server: bool = False) -> DataFrame:
-    """Requests with every logged line once over the whole stream (state grows with distinct lines)."""
-    return parse_stream(lines, keep_server).dropDuplicates(["file_path", "line_no"])
+def parse_stream(lines: DataFrame, keep_server: bool = False) -> DataFrame:
+    """Parse streamed lines into requests (copies not yet removed)."""
+    return _finish(_fields(lines, keep_server))
+
+
+def earliest_deliveries(lines: DataFrame, fields: list[str]) -> DataFrame:
+    """Per logged line, ``fields`` of its earliest delivery seen so far (a streaming aggregation).
+
+    Unlike deduplication, which keeps whichever copy a micro-batch meets
+    first, ``min_by`` picks the earliest delivery even when differing
+    deliveries of a line arrive in the same micro-batch.  The state holds one
+    row per logged line for the stream's lifetime.
+    """
+    parsed = extract_log_fields(lines.select("value", "file_path", "line_no", "ingested_at"))
+    return (parsed.groupBy("file_path", "line_no")
+            .agg(F.min("ingested_at").alias("ingested_at"),
+                 *[F.min_by(c, "ingested_at").alias(c) for c in fields]))
 
 
 def timely_requests(lines: DataFrame, keep_server: bool = False) -> DataFrame:
@@ -66,18 +90,19 @@ def _start(df: DataFrame, checkpoint: str, sink: str, keys: list[str] | None, tr
 
 def start_streaming_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Append each new logged line's request to a Parquet table, exactly once."""
-    requests = unique_requests(read_line_stream(spark, landing_dir)).select(*REQUEST_COLUMNS)
-    return _start(requests, checkpoint, table_dir, None, trigger or {"availableNow": True})
-
+    """Keep the earliest delivery of every logged line; each micro-batch appends the lines it changed.
 
-def read_streamed_requests(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(requests_schema()).parquet(table_dir)
+    The table is versioned by micro-batch (see ``sinks``); ``read_streamed_requests``
+    applies the grammar to each line's latest version.
+    """
+    lines = earliest_deliveries(read_line_stream(spark, landing_dir), FIELDS)
+    return _start(lines, checkpoint, table_dir, ["file_path", "line_no"], trigger or {"availableNow": True})
 
 
-def requests_schema() -> str:
-    return ("file_path string, line_no bigint, ip string, timestamp_str string, method string, url string, "
-            "status int, bytes bigint, timestamp timestamp, hour int, minute int")
+def read_streamed_requests(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The request table as of the last micro-batch: one row per logged line that matches the grammar."""
+    lines = latest_versions(spark, table_dir, ["file_path", "line_no"])
+    return _finish(lines).select(*REQUEST_COLUMNS)
 
 
 # Status counts ------------------------------------------------------------------
@@ -85,14 +110,16 @@ def requests_schema() -> str:
 
 def start_status_counts(spark: SparkSession, landing_dir: str, sink: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Running request counts per status, every logged line once, kept in checkpointed state."""
-    counts = (unique_requests(read_line_stream(spark, landing_dir))
-              .groupBy("status").agg(F.count(F.lit(1)).alias("count")))
-    return _start(counts, checkpoint, sink, ["status"], trigger or {"availableNow": True})
+    """Status of every logged line's earliest delivery, kept in checkpointed streaming state."""
+    lines = earliest_deliveries(read_line_stream(spark, landing_dir), ["ip", "status"])
+    return _start(lines, checkpoint, sink, ["file_path", "line_no"], trigger or {"availableNow": True})
 
 
 def read_status_counts(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_versions(spark, sink, ["status"]).orderBy("status")
+    """Requests per status over every logged line streamed so far, each line counted once."""
+    lines = latest_versions(spark, sink, ["file_path", "line_no"])
+    return (drop_malformed_lines(lines).groupBy("status").agg(F.count(F.lit(1)).alias("count"))
+            .orderBy("status"))
 
 
 # Windowed detection -------------------------------------------------------------
