@@ -624,3 +624,10 @@ SELECT CAST(timestamp AS DATE) AS day, ip, count(*) AS requests, count(*) FILTER
        min(timestamp) AS first_seen, max(timestamp) AS last_seen
 FROM requests WHERE timestamp IS NOT NULL GROUP BY 1, 2
 """
+
+#: Display report of the ten busiest high-volume clients.
+ANOMALOUS_IP_REPORT_SQL = _PROFILE_CTE + """
+SELECT ip AS "IP Address", format('{:,}', total_requests) AS "Total Requests", format('{:,}', error_count) AS "Error Count",
+       printf('%.1f', error_rate * 100.0) || '%' AS "Error Rate"
+FROM profile WHERE total_requests > 100 ORDER BY total_requests DESC, ip LIMIT 10
+"""

@@ -318,3 +318,8 @@ def format_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (Y.generate_normal_traffic(spark, runs, profiles)
             .unionByName(Y.generate_mixed_traffic(spark, runs, profiles).drop("is_attack")))
     return Y.format_log_lines(rows)
+
+
+def anomalous_ip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display table of the ten busiest high-volume clients: address, counts with separators, rate as a percentage."""
+    return A.anomalous_ip_report(A.high_volume_ips(A.ip_error_profile(load_requests(spark, data_dir))))

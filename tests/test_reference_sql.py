@@ -38,6 +38,7 @@ PAIRS = [
     (S.ip_error_profile, R.IP_ERROR_PROFILE_SQL),
     (S.high_volume_ips, R.HIGH_VOLUME_IPS_SQL),
     (S.high_error_ips, R.HIGH_ERROR_IPS_SQL),
+    (S.anomalous_ip_report, R.ANOMALOUS_IP_REPORT_SQL),
     (S.anomaly_counts, R.ANOMALY_COUNTS_SQL),
     (S.threshold_sweep, R.THRESHOLD_SWEEP_SQL),
     (S.hourly_ip_detection, R.HOURLY_IP_DETECTION_SQL),
