@@ -1,4 +1,4 @@
-"""The access-log line grammar and the log time format.
+r"""The access-log line grammar and the log time format.
 
 A line is accepted when it matches, from its first character:
 
@@ -10,9 +10,19 @@ token, then optional whitespace and an optional third token.  ``status`` is
 exactly three digits and ``size`` one or more digits; whatever follows the size
 is ignored, so Combined Log Format lines parse too.
 
-Groups: 1 client, 2 time, 3 method, 4 target, 5 status, 6 size.  Extraction is
-done with ``regexp_extract``, which runs inside whole-stage code generation and
-returns the empty string for a line that does not match.
+The pattern below is written with possessive quantifiers so that matching
+takes linear time: a long target in a line that fails late (a size of '-', a
+four-digit status) must not make the engine retry every split of the target.
+The request's target is captured by one of two alternatives, tried in order:
+a target followed by white space and a protocol token closing the quotes
+(group 4), or a target whose last character is the closing quote (group 5, a
+request without protocol).  These are exactly the ways the plain form
+``"(\S+) (\S+)\s*\S*"`` can match, in the same order of preference, so
+both forms accept the same lines with the same captures.
+
+Groups: 1 client, 2 time, 3 method, 4 or 5 target, 6 status, 7 size.
+Extraction is done with ``regexp_extract``, which runs inside whole-stage code
+generation and returns the empty string for a line that does not match.
 """
 
 from __future__ import annotations
@@ -20,25 +30,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: The part of the grammar before the size: client, ident, user, time, request, status.
+_PREFIX = r'^(\S++) \S++ \S++ \[([\w:/]++\s[+\-]\d{4})\] "(\S++) (?:(\S++)\s++\S*"|(\S+)") (\d{3}) '
+
 #: Access-log line grammar (Common Log Format prefix; trailing text ignored).
-LINE_PATTERN = r'^(\S+) \S+ \S+ \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*\S*" (\d{3}) (\d+)'
+LINE_PATTERN = _PREFIX + r'(\d+)'
 
-#: The same grammar with a size of ``-`` also accepted (group 6 is then ``-``).
-MISSING_SIZE_LINE_PATTERN = r'^(\S+) \S+ \S+ \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*\S*" (\d{3}) (\d+|-)'
+#: The same grammar with a size of ``-`` also accepted (group 7 is then ``-``).
+MISSING_SIZE_LINE_PATTERN = _PREFIX + r'(\d+|-)'
 
 #: The grammar followed by the two double-quoted fields of combined logs:
-#: group 7 the referrer, group 8 the user agent (fields with no inner quote).
-QUOTED_PAIR_PATTERN = LINE_PATTERN + r' "([^"]*)" "([^"]*)"'
+#: group 8 the referrer, group 9 the user agent (fields with no inner quote).
+QUOTED_PAIR_PATTERN = LINE_PATTERN + r' "([^"]*+)" "([^"]*+)"'
 
 #: The combined-log fields followed by a response time in seconds that closes
-#: the line, trailing white space allowed: group 7.
-RESPONSE_TIME_PATTERN = LINE_PATTERN + r' "[^"]*" "[^"]*" (\d+(?:\.\d+)?|\.\d+)\s*$'
+#: the line, trailing white space allowed: group 8.
+RESPONSE_TIME_PATTERN = LINE_PATTERN + r' "[^"]*+" "[^"]*+" (\d+(?:\.\d+)?|\.\d+)\s*$'
 
 #: Bracketed log time: day, English month abbreviation, year, time and offset.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss xx"
 
-#: Group index of each extracted field.
-FIELD_GROUPS = {"ip": 1, "timestamp_str": 2, "method": 3, "url": 4, "status": 5, "bytes": 6}
+#: Group index of each extracted field (the target has two alternatives).
+FIELD_GROUPS = {"ip": 1, "timestamp_str": 2, "method": 3, "status": 6, "bytes": 7}
+URL_GROUPS = (4, 5)
+#: Number of groups of the grammar; extension patterns number their groups after these.
+GRAMMAR_GROUPS = 7
 
 
 def log_field(value: Column, name: str, pattern: str = LINE_PATTERN) -> Column:
@@ -48,6 +64,9 @@ def log_field(value: Column, name: str, pattern: str = LINE_PATTERN) -> Column:
     when the line is NULL).  ``status`` is an INT and ``bytes`` a BIGINT; both are
     NULL when the line does not match, and ``bytes`` is NULL beyond 64 bits.
     """
+    if name == "url":
+        with_protocol = F.regexp_extract(value, pattern, URL_GROUPS[0])
+        return F.when(with_protocol != "", with_protocol).otherwise(F.regexp_extract(value, pattern, URL_GROUPS[1]))
     raw = F.regexp_extract(value, pattern, FIELD_GROUPS[name])
     if name == "status":
         return raw.try_cast("int")

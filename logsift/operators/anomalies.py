@@ -196,3 +196,16 @@ def anomalous_ip_report(detected: DataFrame, n: int = 10, sort_by: str = "total_
         F.format_number(F.coalesce(F.col("total_requests"), F.lit(0)), 0).alias("Total Requests"),
         F.format_number(F.coalesce(F.col("error_count"), F.lit(0)), 0).alias("Error Count"),
         F.concat(F.format_number(rate, 1), F.lit("%")).alias("Error Rate"))
+
+
+def find_anomalies(requests: DataFrame, ip_threshold: int = IP_THRESHOLD,
+                   error_rate_threshold: float = ERROR_RATE_THRESHOLD,
+                   support_threshold: int = SUPPORT_THRESHOLD) -> dict[str, DataFrame]:
+    """Both detector results under the keys ``high_volume_ips`` and ``high_error_ips``.
+
+    The two results share one profile plan; persist ``requests`` (or the
+    profile) first when both will be computed.
+    """
+    profile = ip_error_profile(requests)
+    return {"high_volume_ips": high_volume_ips(profile, ip_threshold),
+            "high_error_ips": high_error_ips(profile, error_rate_threshold, support_threshold)}

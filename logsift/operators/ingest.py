@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.columns import utc_hour, utc_minute
 from logsift.functions.grammar import (
+    GRAMMAR_GROUPS,
     LINE_PATTERN,
     QUOTED_PAIR_PATTERN,
     RESPONSE_TIME_PATTERN,
@@ -132,10 +133,10 @@ def extract_extended_fields(lines: DataFrame, column: str = "value") -> DataFram
         g = F.regexp_extract(value, QUOTED_PAIR_PATTERN, i)
         return F.when(quoted_match & (g != "-"), g)
 
-    rt = F.regexp_extract(value, RESPONSE_TIME_PATTERN, 7)
+    rt = F.regexp_extract(value, RESPONSE_TIME_PATTERN, GRAMMAR_GROUPS + 1)
     return lines.withColumns({
-        "referrer": quoted(7),
-        "user_agent": quoted(8),
+        "referrer": quoted(GRAMMAR_GROUPS + 1),
+        "user_agent": quoted(GRAMMAR_GROUPS + 2),
         "response_time": F.when(rt != "", rt.try_cast("double")),
     })
 

@@ -195,3 +195,9 @@ def with_site(df: DataFrame, servers: DataFrame, key: str = "server_key") -> Dat
             .when(F.col("_site").isNull(), F.lit("unassigned"))
             .otherwise(F.col("_site")))
     return joined.withColumn("site", site).drop("_server", "_site")
+
+
+def traffic_bundle(requests: DataFrame, n: int = 20) -> dict[str, DataFrame]:
+    """The three summaries under the keys ``top_urls``, ``top_ips`` and ``status_distribution``."""
+    return {"top_urls": top_urls(requests, n), "top_ips": top_ips(requests, n),
+            "status_distribution": status_distribution(requests)}

@@ -21,8 +21,8 @@ BOUNDARIES = [
 def _requests(spark):
     rows = []
     for ip, n, e in BOUNDARIES:
-        rows += [(ip, 400)] * e + [(ip, 399)] * (n - e)
-    return spark.createDataFrame(rows, "ip string, status int")
+        rows += [(ip, 400, "/x")] * e + [(ip, 399, "/y")] * (n - e)
+    return spark.createDataFrame(rows, "ip string, status int, url string")
 
 
 def test_high_volume_is_strict_and_ordered(spark):
@@ -72,3 +72,13 @@ def test_empty_input(spark):
     assert A.high_volume_ips(A.ip_error_profile(empty)).count() == 0
     assert tuple(A.anomaly_counts(A.ip_error_profile(empty)).first()) == (0, 0)
     assert T.status_share(empty).count() == 0
+
+
+def test_bundles_use_the_original_keys(spark):
+    req = _requests(spark)
+    found = A.find_anomalies(req)
+    assert set(found) == {"high_volume_ips", "high_error_ips"}
+    assert found["high_volume_ips"].count() == 3 and found["high_error_ips"].count() == 3
+    summary = T.traffic_bundle(req)
+    assert set(summary) == {"top_urls", "top_ips", "status_distribution"}
+    assert [tuple(r) for r in summary["status_distribution"].collect()] == [(399, 1728), (400, 235)]
