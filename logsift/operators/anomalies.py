@@ -149,15 +149,17 @@ def flagged_ip_url_breakdown(requests: DataFrame) -> DataFrame:
 def attack_timeline(requests: DataFrame) -> DataFrame:
     """Per UTC minute: requests, errors and active addresses among those the high-error detector flags.
 
-    Requests are folded per (ip, minute) before the semi join, so a flagged
-    hot client contributes one row per minute instead of one per request.
+    The log is read once, into per-(ip, minute) counts (unknown times in their
+    own group); the profile is their per-ip sum, and a flagged hot client
+    meets the semi join as one row per minute instead of one per request.
     """
-    profile = ip_error_profile(requests)
-    flagged = _flagged(profile, "high_error")
-    per_minute = (requests.where(F.col("timestamp").isNotNull())
-                  .groupBy("ip", floor_to_seconds("timestamp", 60).alias("minute_start"))
+    per_minute = (requests.groupBy("ip", floor_to_seconds("timestamp", 60).alias("minute_start"))
                   .agg(F.count(F.lit(1)).alias("requests"), F.count_if(is_error()).alias("errors")))
-    return (per_minute.join(flagged, "ip", "left_semi")
+    profile = (per_minute.groupBy("ip")
+               .agg(F.sum("requests").alias("total_requests"), F.sum("errors").alias("error_count"))
+               .withColumn("error_rate", F.col("error_count") / F.col("total_requests")))
+    flagged = _flagged(profile, "high_error")
+    return (per_minute.where(F.col("minute_start").isNotNull()).join(flagged, "ip", "left_semi")
             .groupBy("minute_start")
             .agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"),
                  F.count(F.lit(1)).alias("active_ips"))

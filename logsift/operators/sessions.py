@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.columns import epoch_seconds, is_error
+from logsift.session import shared_root
 
 SESSION_GAP_SECONDS = 1800
 
@@ -34,17 +35,25 @@ def session_starts(per_second: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Dat
 
 
 def ip_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per client session: start, end, requests, errors, distinct URLs and duration in seconds."""
-    timed = _timed(requests)
-    per_second = (timed.groupBy("ip", "sec")
-                  .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_error()).alias("e")))
+    """One row per client session: start, end, requests, errors, distinct URLs and duration in seconds.
+
+    The log is read once, into per-(ip, second, url) counts, which are
+    checkpointed to the session's shared checkpoint folder (an eager job) so
+    the branches below read them instead of the log.  Session bounds come
+    from their per-second sums, and distinct URLs from joining the counts to
+    their session on (ip, second) -- a key spread over seconds, so even a hot
+    client's rows are split.
+    """
+    shared_root(requests.sparkSession)
+    base = (_timed(requests).groupBy("ip", "sec", "url")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_error()).alias("e"))
+            .checkpoint())
+    per_second = base.groupBy("ip", "sec").agg(F.sum("n").alias("n"), F.sum("e").alias("e"))
     starts = session_starts(per_second, gap)
     sessions = (starts.groupBy("ip", "session_start")
                 .agg(F.max("sec").alias("session_end"), F.sum("n").alias("requests"),
                      F.sum("e").alias("errors")))
-    # Distinct URLs: (ip, sec, url) triples meet their session on (ip, sec),
-    # a key spread over seconds, so even a hot client's rows are split.
-    urls = (timed.select("ip", "sec", "url").distinct()
+    urls = (base.select("ip", "sec", "url")
             .join(starts.select("ip", "sec", "session_start"), ["ip", "sec"])
             .groupBy("ip", "session_start")
             .agg(F.count_distinct("url").alias("distinct_urls")))
@@ -59,19 +68,23 @@ def ip_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFram
 def url_transitions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Counts of consecutive URL pairs by the same client within a session, and how many clients made them.
 
-    Requests are ordered by time, then file and line.  Pairs inside one second
-    come from a window over (ip, second); pairs across seconds link each
-    second's last URL to the next second's first URL when the gap is at most
-    ``gap``.  Neither step puts a client's whole history into one task.
+    Requests are ordered by time, then file and line.  One window over
+    (ip, second) gives the pairs inside each second and each second's first
+    and last URL; pairs across seconds then link a second's last URL to the
+    next second's first URL when the gap is at most ``gap``.  Neither step puts
+    a client's whole history into one task, and the log is read once.
     """
     timed = _timed(requests).select("ip", "sec", "file_path", "line_no", "url")
     w_sec = Window.partitionBy("ip", "sec").orderBy("file_path", "line_no")
-    inner = (timed.withColumn("from_url", F.lag("url").over(w_sec))
-             .where(F.col("from_url").isNotNull())
+    whole = w_sec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = timed.select("ip", "sec", "url",
+                          F.lag("url").over(w_sec).alias("from_url"),
+                          F.row_number().over(w_sec).alias("rn"),
+                          F.first("url").over(whole).alias("first_url"),
+                          F.last("url").over(whole).alias("last_url"))
+    inner = (marked.where(F.col("from_url").isNotNull())
              .select("ip", "from_url", F.col("url").alias("to_url")))
-    order = F.struct("file_path", "line_no")
-    ends = (timed.groupBy("ip", "sec")
-            .agg(F.min_by("url", order).alias("first_url"), F.max_by("url", order).alias("last_url")))
+    ends = marked.where(F.col("rn") == 1).select("ip", "sec", "first_url", "last_url")
     w_ip = Window.partitionBy("ip").orderBy("sec")
     across = (ends.withColumn("prev_sec", F.lag("sec").over(w_ip))
               .withColumn("from_url", F.lag("last_url").over(w_ip))

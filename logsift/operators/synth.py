@@ -4,7 +4,7 @@ Every random choice is a 64-bit hash of (draw key, field name, row index), so a
 run's rows are the same under any partitioning and on any cluster size.
 Generation is split into chunks of ``CHUNK_ROWS`` rows; the chunk list is spread
 over the cluster with an explicit partition count, so a run of billions of
-rows is generated by many tasks and nothing passes through the driver.
+rows is generated by many tasks and no rows pass through the Spark driver.
 
 Weighted choices use the profile's integer weights: a draw ``r`` uniform in
 ``[0, total)`` picks the first value whose running weight exceeds ``r``, so a

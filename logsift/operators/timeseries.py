@@ -34,20 +34,25 @@ def bucket_counts(requests: DataFrame, step: int, keys: list[str] | None = None)
 
 
 def gap_filled(counts: DataFrame, step: int, keys: list[str] | None = None) -> DataFrame:
-    """Fill in empty buckets (zeros) between each key's first and last bucket.
+    """Fill in empty buckets (zeros) between each key's first and last bucket, in one pass.
 
-    The grid is generated from one (min, max) row per key with ``sequence``,
-    then joined to the counts; both sides have one row per bucket.
+    Each counted bucket emits itself and the empty buckets up to the next
+    counted bucket of its key (``lead``), so no bounds aggregate has to be
+    joined back and the counts are read once.  The window holds one row per
+    counted bucket of a key.
     """
     keys = keys or []
-    bounds = counts.groupBy(*keys).agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence("lo", "hi", F.lit(step).cast("bigint"))).alias("bucket"))
-    filled = grid.join(counts, keys + ["bucket"], "left")
-    return filled.select(
+    w = Window.partitionBy(*keys).orderBy("bucket")
+    with_next = counts.withColumn("_next", F.lead("bucket").over(w))
+    last = F.coalesce(F.col("_next") - step, F.col("bucket"))
+    spread = with_next.select(*keys, F.col("bucket").alias("_counted"), "requests", "errors", "total_bytes",
+                              F.explode(F.sequence(F.col("bucket"), last, F.lit(step).cast("bigint"))).alias("bucket"))
+    own = F.col("bucket") == F.col("_counted")
+    return spread.select(
         *keys, "bucket",
-        F.coalesce("requests", F.lit(0)).alias("requests"),
-        F.coalesce("errors", F.lit(0)).alias("errors"),
-        F.coalesce("total_bytes", F.lit(0)).alias("total_bytes"))
+        F.when(own, F.col("requests")).otherwise(F.lit(0)).alias("requests"),
+        F.when(own, F.col("errors")).otherwise(F.lit(0)).alias("errors"),
+        F.when(own, F.coalesce("total_bytes", F.lit(0))).otherwise(F.lit(0)).alias("total_bytes"))
 
 
 def requests_per_minute(requests: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from logsift.operators import anomalies as A
 from logsift.operators import traffic as T
 
-# (ip, requests, errors): boundary cases around each threshold.
+# (ip, requests, errors): boundary cases around each threshold, made up for the
+# test with documentation addresses.
 BOUNDARIES = [
     ("192.0.2.1", 100, 0),
     ("192.0.2.2", 101, 0),

@@ -12,7 +12,8 @@ from logsift.operators import ingest as I
 T = "[05/Mar/2024:10:30:45 +0000]"
 BASE = f'192.0.2.1 - - {T} "GET /a HTTP/1.1" 200 512'
 
-# Edge-case lines, each with the expected outcome (None = dropped).
+# Edge-case lines, each with the expected outcome (None = dropped).  The lines,
+# including the malformed ones, are made up for the test.
 CASES = [
     (BASE, ("192.0.2.1", "GET", "/a", 200, 512, dt.datetime(2024, 3, 5, 10, 30, 45), 10, 30)),
     (BASE + ' "https://example.com/" "curl/8.0"', ("192.0.2.1", "GET", "/a", 200, 512, dt.datetime(2024, 3, 5, 10, 30, 45), 10, 30)),

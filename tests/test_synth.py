@@ -12,6 +12,8 @@ from logsift.operators import synth as Y
 from logsift.operators.ingest import drop_malformed_lines, extract_log_fields, parse_log_timestamp
 from logsift.plans import jobs as J
 
+# Traffic profiles made up for the test, including a zero weight and a profile
+# missing a positive method weight.
 PROFILE_ROWS = [
     ("web", "url", "/a", 600, 100, 200),
     ("web", "url", "/b", 400, 1000, 1000),
