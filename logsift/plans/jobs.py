@@ -37,7 +37,7 @@ from logsift.sources.tables import (
     read_synth_runs,
     read_traffic_profiles,
 )
-from logsift.sources.text import read_log_text
+from logsift.sources.text import read_log_text, write_log_lines
 
 # Request table ---------------------------------------------------------------
 
@@ -385,8 +385,8 @@ def write_synthetic_logs_to(spark: SparkSession, runs: DataFrame, profiles: Data
         raise FileExistsError(f"synthetic log folders exist for runs {existing}; pass replace=True")
     for run_id in valid_ids:
         one = runs.where(F.col("run_id") == run_id)
-        (Y.format_log_lines(synthetic_rows(spark, one, profiles)).select("value")
-         .write.mode("overwrite" if replace else "errorifexists").text(f"{out_dir}/run_id={run_id}"))
+        write_log_lines(Y.format_log_lines(synthetic_rows(spark, one, profiles)), f"{out_dir}/run_id={run_id}",
+                        mode="overwrite" if replace else "errorifexists")
     attacks = (synthetic_rows(spark, runs, profiles)
                .groupBy("run_id").agg(F.count_if("is_attack").alias("attack_rows")))
     return (checked.join(attacks, "run_id", "left")
