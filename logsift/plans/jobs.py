@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.columns import utc_date
-from logsift.functions.grammar import log_field
 from logsift.operators import anomalies as A
 from logsift.operators import features as FT
 from logsift.operators import labels as L
@@ -167,7 +166,7 @@ def _ranked(grouped: DataFrame, n: int) -> DataFrame:
 
 
 def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference summary bundle (top URLs, top IPs, status distribution), written and read back."""
+    """The summary bundle (top URLs, top IPs, status distribution) as one table, written and read back."""
     out_dir = new_run_dir(spark, "traffic_summary")
     traffic_summary_frame(load_requests(spark, data_dir)).write.partitionBy("summary").parquet(out_dir)
     return spark.read.parquet(out_dir).select("summary", "rank", "item", "request_count")
