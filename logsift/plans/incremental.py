@@ -13,9 +13,11 @@ Readers only look at committed runs, so a run stopped before its commit leaves
 nothing visible, and the next attempt of run n redoes it from the same
 starting point: no line is lost or repeated.
 
-Derived tables (an hourly rollup, a per-day client profile) are merged from
-their previous version and the run's new requests, which are read back from
-the staged partition rather than recomputed.
+Derived tables (an hourly rollup, a per-day client profile) are stored by UTC
+day.  A run sums the committed rows of the days its new requests touch with
+those requests (read back from the staged partition, not recomputed) and
+writes only those days; the commit's manifest maps every day to the run
+folder holding its current rows.
 """
 
 from __future__ import annotations
@@ -97,9 +99,9 @@ def staged_rows(spark: SparkSession, staged: StagedRun) -> DataFrame:
     return spark.read.parquet(f"{staged.state_dir}/requests").where(F.col("run") == staged.run).drop("run")
 
 
-def commit_run(spark: SparkSession, staged: StagedRun, **versions: int) -> None:
-    """Commit a staged run with its arrival cut-off and the versions of derived tables it wrote."""
-    state.commit(spark, staged.state_dir, staged.run, {"until": staged.until, "since": staged.since, **versions})
+def commit_run(spark: SparkSession, staged: StagedRun, **manifests: dict) -> None:
+    """Commit a staged run with its arrival cut-off and the day manifests of derived tables it wrote."""
+    state.commit(spark, staged.state_dir, staged.run, {"until": staged.until, "since": staged.since, **manifests})
 
 
 def incremental_ingest_run(spark: SparkSession, data_dir: str, state_dir: str,
@@ -119,54 +121,76 @@ def _hourly_delta(rows: DataFrame) -> DataFrame:
     return (rows.where(F.col("timestamp").isNotNull())
             .groupBy(floor_to_seconds("timestamp", 3600).alias("hour_start"),
                      clean_text("server").alias("server"), "status")
-            .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes")))
+            .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes"))
+            .withColumn("part", utc_date("hour_start").cast("string")))
 
 
 def _daily_delta(rows: DataFrame) -> DataFrame:
     return (rows.where(F.col("timestamp").isNotNull())
             .groupBy(utc_date("timestamp").alias("day"), "ip")
             .agg(F.count(F.lit(1)).alias("requests"), F.count_if(is_error()).alias("errors"),
-                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+            .withColumn("part", F.col("day").cast("string")))
 
 
-def _merge_hourly(old: DataFrame | None, delta: DataFrame) -> DataFrame:
-    both = delta if old is None else old.unionByName(delta)
-    return both.groupBy(*HOURLY_KEY).agg(F.sum("requests").alias("requests"),
-                                         F.sum("total_bytes").alias("total_bytes"))
+def _merge_hourly(both: DataFrame) -> DataFrame:
+    return both.groupBy("part", *HOURLY_KEY).agg(F.sum("requests").alias("requests"),
+                                                 F.sum("total_bytes").alias("total_bytes"))
 
 
-def _merge_daily(old: DataFrame | None, delta: DataFrame) -> DataFrame:
-    both = delta if old is None else old.unionByName(delta)
-    return both.groupBy("day", "ip").agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"),
-                                         F.min("first_seen").alias("first_seen"),
-                                         F.max("last_seen").alias("last_seen"))
+def _merge_daily(both: DataFrame) -> DataFrame:
+    return both.groupBy("part", "day", "ip").agg(F.sum("requests").alias("requests"),
+                                                 F.sum("errors").alias("errors"),
+                                                 F.min("first_seen").alias("first_seen"),
+                                                 F.max("last_seen").alias("last_seen"))
 
 
 _DERIVED = {"hourly_rollup": (_hourly_delta, _merge_hourly), "ip_daily_profile": (_daily_delta, _merge_daily)}
 
 
 def derived_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
-    """The committed version of derived table ``name``, or None before its first commit."""
+    """The committed version of derived table ``name``, or None before its first commit.
+
+    The table is stored by UTC day; the commit names, for each day, the run
+    whose folder holds that day's current rows.
+    """
     last = state.last_commit(spark, state_dir)
-    if last is None or name not in last:
+    if last is None or not last.get(name):
         return None
-    return spark.read.parquet(f"{state_dir}/{name}/v={last[name]}")
+    return _read_days(spark, state_dir, name, last[name]).drop("part")
+
+
+def _read_days(spark: SparkSession, state_dir: str, name: str, manifest: dict) -> DataFrame:
+    """The rows of the listed days, each from the run folder the manifest names, in one scan."""
+    paths = [f"{state_dir}/{name}/v={v}/part={p}" for p, v in sorted(manifest.items())]
+    return (spark.read.option("basePath", f"{state_dir}/{name}").parquet(*paths)
+            .withColumn("part", F.col("part").cast("string")).drop("v"))
 
 
 def merge_run(spark: SparkSession, data_dir: str, state_dir: str, name: str,
               until: int | None = None, commit: bool = True) -> StagedRun:
     """One run that ingests new arrivals and merges them into derived table ``name``.
 
-    The new version is written to its own folder and becomes visible with the
-    run's commit, so a stopped run leaves the previous version in place.
+    Only the days the new rows touch are rewritten: their committed rows and
+    the new counts are summed into this run's own folder, and the commit's
+    manifest points those days at it while the other days keep their folders.
+    A stopped run leaves the previous manifest, and so the previous table, in
+    place.
     """
     delta_fn, merge_fn = _DERIVED[name]
     staged = stage_run(spark, data_dir, state_dir, until, with_server=(name == "hourly_rollup"))
-    old = derived_table(spark, state_dir, name)
-    merged = merge_fn(old, delta_fn(staged_rows(spark, staged)))
-    merged.write.mode("overwrite").parquet(f"{state_dir}/{name}/v={staged.run}")
+    last = state.last_commit(spark, state_dir)
+    manifest = dict(last.get(name, {})) if last else {}
+    delta = delta_fn(staged_rows(spark, staged))
+    touched = sorted(r["part"] for r in delta.select("part").distinct().collect())
+    old_parts = {p: v for p, v in manifest.items() if p in touched}
+    old = _read_days(spark, state_dir, name, old_parts) if old_parts else None
+    both = delta if old is None else old.unionByName(delta.select(*old.columns))
+    (merge_fn(both).write.mode("overwrite").partitionBy("part")
+     .parquet(f"{state_dir}/{name}/v={staged.run}"))
+    manifest.update({p: staged.run for p in touched})
     if commit:
-        commit_run(spark, staged, **{name: staged.run})
+        commit_run(spark, staged, **{name: manifest})
     return staged
 
 
@@ -192,13 +216,20 @@ def incremental_ingest(spark: SparkSession, data_dir: str, runs: int = 3) -> Dat
     return committed_requests(spark, state_dir)
 
 
+_EMPTY = {
+    "hourly_rollup": "hour_start timestamp, server string, status int, requests bigint, total_bytes bigint",
+    "ip_daily_profile": "day date, ip string, requests bigint, errors bigint, first_seen timestamp, last_seen timestamp",
+}
+
+
 def _merged(spark: SparkSession, data_dir: str, name: str, runs: int) -> DataFrame:
     from logsift.session import new_run_dir
 
     state_dir = new_run_dir(spark, name)
     for until in arrival_cutoffs(spark, data_dir, runs):
         merge_run(spark, data_dir, state_dir, name, until)
-    return derived_table(spark, state_dir, name)
+    table = derived_table(spark, state_dir, name)
+    return table if table is not None else spark.createDataFrame([], _EMPTY[name])
 
 
 def hourly_rollup_merge(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,37 +40,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
-
-
-def is_local_path(path: str) -> bool:
-    """True for plain file-system paths (no URI scheme other than file:)."""
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with the os module."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through Hadoop's file system for remote paths."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC so displayed timestamps read as UTC.
-
-    The library computes every hour, minute and date in UTC whatever the session
-    zone; this only affects how timestamps are shown and collected.
-    """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark
