@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.operators.ingest import ingest_extended_requests, ingest_requests
+from logsift.operators.ingest import (
+    add_time_parts,
+    drop_malformed_lines,
+    extract_log_fields,
+    ingest_extended_requests,
+    ingest_requests,
+    parse_log_timestamp,
+)
 from logsift.sources.tables import read_access_lines
+from logsift.sources.text import read_log_text
 
 
 def load_requests(spark: SparkSession, data_dir: str, with_server: bool = False,
@@ -18,3 +27,22 @@ def load_requests(spark: SparkSession, data_dir: str, with_server: bool = False,
 def load_extended_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request table with referrer, user agent and response time."""
     return ingest_extended_requests(read_access_lines(spark, data_dir))
+
+
+def ingest_text_lines(lines: DataFrame, keep_missing_size: bool = False) -> DataFrame:
+    """The request table of plain text lines without delivery metadata: every matching line is one request."""
+    return (extract_log_fields(lines, keep_missing_size=keep_missing_size).transform(drop_malformed_lines)
+            .transform(parse_log_timestamp).transform(add_time_parts)
+            .select("ip", "timestamp_str", "method", "url", "status", "bytes", "timestamp", "hour", "minute"))
+
+
+def load_access_log(spark: SparkSession, paths: str | list[str], persist: bool = False,
+                    keep_missing_size: bool = False) -> DataFrame:
+    """Parse text access-log files (a path, folder, glob or list) into the request table.
+
+    Files are concatenated and identical lines stay separate requests.  With
+    ``persist`` the table is kept in memory and on disk for reuse by several
+    queries; the caller unpersists it.
+    """
+    requests = ingest_text_lines(read_log_text(spark, paths), keep_missing_size)
+    return requests.persist(StorageLevel.MEMORY_AND_DISK) if persist else requests

@@ -28,7 +28,7 @@ from logsift.operators.ingest import (
     parse_log_timestamp,
 )
 from logsift.plans import state
-from logsift.plans.common import load_requests
+from logsift.plans.common import ingest_text_lines, load_requests
 from logsift.session import new_run_dir
 from logsift.sources.tables import (
     read_access_lines,
@@ -406,13 +406,6 @@ def write_synthetic_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}_report")
 
 
-def ingest_text_lines(lines: DataFrame) -> DataFrame:
-    """The request table of plain text lines (no delivery metadata): every line is one request."""
-    return (extract_log_fields(lines).transform(drop_malformed_lines)
-            .transform(parse_log_timestamp).transform(add_time_parts)
-            .select("ip", "timestamp_str", "method", "url", "status", "bytes", "timestamp", "hour", "minute"))
-
-
 def synthetic_detection_demo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate the first valid normal and mixed runs, write them as log text, ingest the text back,
     detect anomalies and report each flagged address with whether it was a planted attacker."""

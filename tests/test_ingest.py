@@ -149,3 +149,23 @@ def test_dataset_ingest_matches_reference_sql(spark, odd_dir):
     got = as_bag(load_requests(spark, odd_dir).collect())
     ref = as_bag(duck_for(odd_dir).execute(REQUEST_TABLE_SQL).fetchall())
     assert got == ref
+
+
+def test_load_access_log_reads_text_files(spark, scratch_dir):
+    from logsift.plans.common import load_access_log
+
+    folder = f"{scratch_dir}/logs"
+    import os
+
+    os.makedirs(folder)
+    lines = [v for v, _ in CASES if v is not None]
+    half = len(lines) // 2
+    for name, chunk in (("a.log", lines[:half]), ("b.log", lines[half:] + [lines[0]])):
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write("\n".join(chunk) + "\n")
+    table = load_access_log(spark, f"{folder}/*.log", persist=True)
+    rows = table.collect()
+    table.unpersist()
+    kept = sum(1 for v, exp in CASES if v is not None and exp is not None)
+    assert len(rows) == kept + 1
+    assert table.columns == ["ip", "timestamp_str", "method", "url", "status", "bytes", "timestamp", "hour", "minute"]
