@@ -66,3 +66,15 @@ def test_sample_is_repeatable_and_sized(spark, mid_dir):
     k = a.count()
     assert abs(k - 0.01 * total) <= 4 * math.sqrt(0.01 * total) + 1
     assert a.select("file_path", "line_no").distinct().count() == k
+
+
+def test_distinct_urls_per_server_within_bounds(spark, mid_dir):
+    req = load_requests(spark, mid_dir, with_server=True).where(F.col("server").isNotNull())
+    server = F.lower(F.trim("server"))
+    exact = {r[0]: (r[1], r[2]) for r in req.groupBy(server.alias("s"))
+             .agg(F.count(F.lit(1)), F.count_distinct("url")).collect()}
+    got = {r["server"]: (r["requests"], r["approx_distinct_urls"]) for r in SK.approx_distinct_urls_per_server(req).collect()}
+    assert exact.keys() == got.keys()
+    for s, (n, d) in exact.items():
+        assert got[s][0] == n
+        assert abs(got[s][1] - d) <= 0.05 * d
