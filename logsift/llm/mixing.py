@@ -86,7 +86,7 @@ def schedule(docs: DataFrame, quotas: Sequence[int]) -> DataFrame:
                 ["slot", "source_at", "order"])
 
     drawn = docs.sparkSession.range(total).mapInArrow(run, "slot bigint, source_at int, order bigint")
-    ranked = cut_lineage(running_total(drawn, ["source_at"], "order", F.lit(1), "rank").drop("order"))
+    ranked = cut_lineage(running_total(drawn, ["source_at"], "order", F.lit(1), "rank").select("slot", "source_at", "rank"))
     got = dict(ranked.groupBy("source_at").count().collect())
     missing = [(i, rank) for i, quota in enumerate(quotas) for rank in range(got.get(i, 0), quota)]
     limits = F.array(*map(F.lit, quotas)) if quotas else F.array(F.lit(0))

@@ -22,6 +22,8 @@ ROUNDS = 1
 STEP = 0.5
 #: How fast a length's price falls with the share of it that is used.
 DECAY = 1.0
+#: Shares of the program's solution that are rounded.
+SHARES = (1.0, 0.25, 0.05)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
@@ -128,6 +130,19 @@ def round_configurations(runs: list[tuple[np.ndarray, float]], lengths: np.ndarr
     return plan
 
 
+def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+    """The fewest sequences found by rounding the program's solution.
+
+    The program stops before its prices settle, and where one length holds most
+    pieces it may spend their partners early.  So smaller shares of its solution
+    are rounded too, which leave more to the filling.
+    """
+    runs = solve_configurations(lengths, counts, capacity) if len(lengths) else []
+    plans = [round_configurations([(copies, amount * share) for copies, amount in runs], lengths, counts, capacity)
+             for share in SHARES]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
 def place_table(plan: list[tuple[np.ndarray, int]], lengths: np.ndarray) -> dict[int, np.ndarray]:
     """For each length, where its pieces go by rank.
 
@@ -160,8 +175,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
                          .withColumn("draw", F.xxhash64("doc_id", "piece")))
     sizes = sorted(tuple(row) for row in pieces.groupBy("length").count().collect())
     lengths, counts = np.array(sizes, dtype=np.int64).reshape(-1, 2).T
-    table = place_table(round_configurations(solve_configurations(lengths, counts, capacity) if sizes else [],
-                                             lengths, counts, capacity), lengths)
+    table = place_table(plan_sequences(lengths, counts, capacity), lengths)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
