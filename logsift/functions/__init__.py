@@ -6,6 +6,7 @@ from logsift.functions.grammar import (
     MISSING_SIZE_LINE_PATTERN,
     QUOTED_PAIR_PATTERN,
     RESPONSE_TIME_PATTERN,
+    line_parts,
     log_field,
     parse_log_time,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "epoch_seconds",
     "floor_to_seconds",
     "is_error",
+    "line_parts",
     "log_field",
     "parse_log_time",
     "referrer_host",

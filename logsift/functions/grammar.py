@@ -21,8 +21,7 @@ request without protocol).  These are exactly the ways the plain form
 both forms accept the same lines with the same captures.
 
 Groups: 1 client, 2 time, 3 method, 4 or 5 target, 6 status, 7 size.
-Extraction is done with ``regexp_extract``, which runs inside whole-stage code
-generation and returns the empty string for a line that does not match.
+A line is matched once: the match is rewritten to its fields, which are then split.
 """
 
 from __future__ import annotations
@@ -50,29 +49,30 @@ RESPONSE_TIME_PATTERN = LINE_PATTERN + r' "[^"]*+" "[^"]*+" (\d+(?:\.\d+)?|\.\d+
 #: Bracketed log time: day, English month abbreviation, year, time and offset.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss xx"
 
-#: Group index of each extracted field (the target has two alternatives).
-FIELD_GROUPS = {"ip": 1, "timestamp_str": 2, "method": 3, "status": 6, "bytes": 7}
-URL_GROUPS = (4, 5)
 #: Number of groups of the grammar; extension patterns number their groups after these.
 GRAMMAR_GROUPS = 7
+#: A matching line rewritten to its fields, divided by blanks: none but the time, which comes last, can hold one.
+_FIELDS_TEXT = "$1 $3 $4$5 $6 $7 $2"
+_FIELD_POSITIONS = {"ip": 0, "method": 1, "url": 2, "status": 3, "bytes": 4, "timestamp_str": 5}
 
 
-def log_field(value: Column, name: str, pattern: str = LINE_PATTERN) -> Column:
-    """One field of the grammar as a typed column.
+def line_parts(value: Column, pattern: str = LINE_PATTERN) -> Column:
+    """All fields of the grammar as an array, from a single match of the line.
+
+    The second alternative takes lines that do not match, whose fields are empty.
+    """
+    return F.split(F.regexp_replace(value, rf"(?s)^(?:{pattern.removeprefix('^')}.*+|.*+)$", _FIELDS_TEXT), " ", 6)
+
+
+def log_field(parts: Column, name: str) -> Column:
+    """One field of ``line_parts`` as a typed column.
 
     Text fields are the captured text ('' when the line does not match, NULL
     when the line is NULL).  ``status`` is an INT and ``bytes`` a BIGINT; both are
     NULL when the line does not match, and ``bytes`` is NULL beyond 64 bits.
     """
-    if name == "url":
-        with_protocol = F.regexp_extract(value, pattern, URL_GROUPS[0])
-        return F.when(with_protocol != "", with_protocol).otherwise(F.regexp_extract(value, pattern, URL_GROUPS[1]))
-    raw = F.regexp_extract(value, pattern, FIELD_GROUPS[name])
-    if name == "status":
-        return raw.try_cast("int")
-    if name == "bytes":
-        return raw.try_cast("bigint")
-    return raw
+    raw = F.get(parts, _FIELD_POSITIONS[name])
+    return raw.try_cast({"status": "int", "bytes": "bigint"}.get(name, "string"))
 
 
 def parse_log_time(text: Column) -> Column:

@@ -27,6 +27,7 @@ from logsift.functions.grammar import (
     QUOTED_PAIR_PATTERN,
     RESPONSE_TIME_PATTERN,
     MISSING_SIZE_LINE_PATTERN,
+    line_parts,
     log_field,
     parse_log_time,
 )
@@ -56,10 +57,9 @@ def extract_log_fields(lines: DataFrame, column: str = "value", keep_missing_siz
     a NULL line gives NULLs.  With ``keep_missing_size`` a size of '-' matches
     too and gives NULL ``bytes``.
     """
-    value = F.col(column)
-    pattern = _pattern(keep_missing_size)
     others = [c for c in lines.columns if c != column]
-    return lines.select(*others, *[log_field(value, f, pattern).alias(f) for f in FIELDS])
+    parts = lines.select(*others, line_parts(F.col(column), _pattern(keep_missing_size)).alias("_parts"))
+    return parts.select(*others, *[log_field(F.col("_parts"), f).alias(f) for f in FIELDS])
 
 
 def is_matched(ip: Column | str = "ip") -> Column:
@@ -168,7 +168,7 @@ def quarantine(raw: DataFrame) -> DataFrame:
     Together with ``ingest_requests`` this holds every logged line exactly once:
     lines with an impossible date are kept as requests, not quarantined.
     """
-    ip = log_field(F.col("value"), "ip")
+    ip = log_field(line_parts(F.col("value")), "ip")
     lines = earliest_delivery(raw.withColumn("ip", ip), ["value", "ip"])
     return (lines.where(~is_matched())
             .select("file_path", "line_no", "value",

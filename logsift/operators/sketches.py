@@ -6,15 +6,12 @@
   list.  Sketches merge across tasks, so memory per group stays fixed.
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``) with
   a rank error of 1/10,000 of the group size.
-* Heavy hitters fold each task's rows into counts, keep only the addresses
-  above the task's own error budget, and merge those few rows.
+* Heavy hitters come from a frequent-items sketch (``approx_top_k``) that tracks
+  a fixed number of addresses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,48 +63,26 @@ def response_time_percentiles(requests: DataFrame) -> DataFrame:
                     F.col("q")[2].alias("p99"), "max_seconds"))
 
 
-#: Heavy-hitter report threshold and the counting error budget, as shares of all requests.
+#: Heavy-hitter report threshold as a share of all requests.
 HEAVY_SHARE = 0.01
-HEAVY_ERROR = 0.0005
-
-
-def _local_heavy(error: float):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        n = 0
-        for b in batches:
-            n += len(b)
-            vc = b["ip"].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
-            yield pd.DataFrame({"ip": pd.Series([None], dtype=object), "n": [0], "is_total": [True]})
-            return
-        # Addresses at or under this task's budget are dropped: each loses at
-        # most n * error, so over all tasks an address loses at most N * error.
-        kept = counts[counts > n * error]
-        out = pd.DataFrame({"ip": kept.index.astype(object), "n": kept.values.astype("int64"), "is_total": False})
-        total = pd.DataFrame({"ip": pd.Series([None], dtype=object), "n": [n], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-    return fold
-
-
-def heavy_hitter_ips(requests: DataFrame, share: float = HEAVY_SHARE, error: float = HEAVY_ERROR) -> DataFrame:
+#: Addresses the sketch tracks; its counts are off by at most about 3.5 / this share of all requests.
+HEAVY_TRACKED = 10_000
+
+
+def heavy_hitter_ips(requests: DataFrame, share: float = HEAVY_SHARE, tracked: int = HEAVY_TRACKED) -> DataFrame:
     """Client addresses sending at least ``share`` of all N requests, with approximate counts.
 
-    Each task counts its own rows (memory bounded by its input split) and
-    emits only addresses above ``error`` of its row count, plus its row count.
-    The kept counts undercount by at most ``error * N`` in total, so every
-    address with ``share * N`` requests is reported, none below
-    ``share * N / 2`` is (the cut is at ``0.75 * share * N``), and
-    ``approx_count`` is within ``error * N`` of the truth.
+    One pass keeps a sketch of at most ``tracked`` addresses and the number of
+    requests.  Every address with ``share * N`` requests is reported and none
+    below ``share * N / 2`` is: the cut lies between, farther from both than the
+    sketch's error.
     """
-    local = requests.select("ip").mapInPandas(_local_heavy(error), "ip string, n long, is_total boolean")
-    merged = local.groupBy("ip", "is_total").agg(F.sum("n").alias("n"))
-    totals = merged.where("is_total").agg(F.sum("n").alias("N"))
-    hitters = merged.where(~F.col("is_total"))
-    total = totals.scalar()
-    return (hitters.where(F.col("n") >= 0.75 * share * total)
-            .select("ip", F.col("n").alias("approx_count"), (F.col("n") / total).alias("share")))
+    most = int(2 / share)
+    found = requests.agg(F.expr(f"approx_top_k(ip, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.explode("top").alias("top"))
+            .where(F.col("top.count") >= 0.75 * share * F.col("total"))
+            .select(F.col("top.item").alias("ip"), F.col("top.count").alias("approx_count"),
+                    (F.col("top.count") / F.col("total")).alias("share")))
 
 
 def sample_log_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

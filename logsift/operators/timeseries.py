@@ -127,15 +127,6 @@ def server_error_surges(requests: DataFrame, step: int = BUCKET_SECONDS, min_req
 EWMA_ALPHA = 0.1
 EWMA_ALERT_FACTOR = 3.0
 EWMA_ALERT_MIN_REQUESTS = 20
-#: Minutes folded per average.  Older minutes weigh (1 - alpha) ** 400 < 1e-18,
-#: far below double precision, so the fold equals the full recursion.
-EWMA_HORIZON = 400
-
-
-def _ewma_fold(values: Column, alpha: float) -> Column:
-    return F.aggregate(values, F.lit(None).cast("double"),
-                       lambda acc, x: F.when(acc.isNull(), x.cast("double"))
-                       .otherwise(F.lit(alpha) * x + F.lit(1.0 - alpha) * acc))
 
 
 def ewma_traffic_alerts(requests: DataFrame, alpha: float = EWMA_ALPHA,
@@ -145,16 +136,33 @@ def ewma_traffic_alerts(requests: DataFrame, alpha: float = EWMA_ALPHA,
 
     ``ewma`` of the first minute is its count; later ``ewma = alpha * requests +
     (1 - alpha) * previous ewma``.  A minute alerts when its requests exceed
-    ``factor`` times the previous minute's ewma and reach ``min_requests``.  The
-    recursion is evaluated as a fold over each minute's last ``EWMA_HORIZON``
-    minutes, so it runs as an ordinary sliding window.
+    ``factor`` times the previous minute's ewma and reach ``min_requests``.
+
+    Within a day the average is a weighted sum of the day's minutes plus what the
+    days before carry over, so days are computed apart and only their closing
+    averages are chained.
     """
-    series = gap_filled(bucket_counts(requests, 60), 60)
-    w = Window.orderBy("bucket")
-    hist = F.collect_list("requests").over(w.rowsBetween(-EWMA_HORIZON, 0))
-    with_avg = series.select("bucket", "requests", _ewma_fold(hist, alpha).alias("ewma"))
-    prev = F.lag("ewma").over(w)
+    keep = 1.0 - alpha
+    in_day = Window.partitionBy("day").orderBy("bucket")
+    series = (gap_filled(bucket_counts(requests, 60), 60)
+              .select("bucket", "requests", F.floor(F.col("bucket") / 86400).alias("day"))
+              .withColumn("i", F.row_number().over(in_day)))
+    share = alpha * F.col("requests") * F.pow(F.lit(keep), -F.col("i"))
+    days = (series.groupBy("day").agg(F.sum(share).alias("sum"), F.max("i").alias("minutes"),
+                                      F.min_by("requests", "bucket").alias("first_requests"))
+            .select("day", "first_requests", F.pow(F.lit(keep), "minutes").alias("kept"), "sum"))
+    so_far = Window.orderBy("day")
+    carried = days.select("day", F.aggregate(
+        F.collect_list(F.struct("kept", "sum")).over(so_far.rowsBetween(Window.unboundedPreceding, -1)),
+        F.first("first_requests").over(so_far).cast("double"),
+        lambda average, d: d["kept"] * (average + d["sum"])).alias("carried"),
+        (F.row_number().over(so_far) == 1).alias("is_first_day"))
+    before = F.coalesce(F.sum(share).over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    first = F.col("is_first_day") & (F.col("i") == 1)
+    prev = F.when(~first, F.pow(F.lit(keep), F.col("i") - 1) * (F.col("carried") + F.col("before")))
     alert = F.coalesce((F.col("requests") > factor * prev) & (F.col("requests") >= min_requests), F.lit(False))
-    return (with_avg.select(F.timestamp_seconds("bucket").alias("minute_start"), "requests", "ewma",
-                            alert.alias("is_alert"))
+    return (series.withColumn("before", before).join(carried, "day")
+            .select(F.timestamp_seconds("bucket").alias("minute_start"), "requests",
+                    F.coalesce(alpha * F.col("requests") + keep * prev, F.col("requests").cast("double")).alias("ewma"),
+                    alert.alias("is_alert"))
             .orderBy("minute_start"))

@@ -52,7 +52,7 @@ def committed_requests(spark: SparkSession, state_dir: str) -> DataFrame:
     last = state.last_commit(spark, state_dir)
     if last is None:
         return spark.createDataFrame([], _REQUEST_SCHEMA)
-    table = spark.read.parquet(f"{state_dir}/requests")
+    table = spark.read.schema(f"{_REQUEST_SCHEMA}, run int").parquet(f"{state_dir}/requests")
     return table.where(F.col("run") <= last["run"]).select(*REQUEST_COLUMNS)
 
 
@@ -68,9 +68,9 @@ def stage_run(spark: SparkSession, data_dir: str, state_dir: str, until: int | N
 
     ``until`` caps arrival time in epoch microseconds (default: the latest
     arrival when the run starts; arrival cut-offs are kept as integers so they
-    never depend on a time zone).  Lines
-    already in committed runs are skipped with an anti join on
-    (file_path, line_no); only the key columns of the table are read for it.
+    never depend on a time zone).  Every run also stores the keys of all logged
+    lines it saw, matched or not, and skips those that committed runs saw: a
+    line counts by its first delivery, even if only a later one parses.
     """
     last = state.last_commit(spark, state_dir)
     run = (last["run"] + 1) if last else 1
@@ -84,19 +84,22 @@ def stage_run(spark: SparkSession, data_dir: str, state_dir: str, until: int | N
         window = window & (F.col("ingested_at") > _ts(since))
     extra = ["server"] if with_server else []
     batch = ingest_requests(raw.where(window), extra=extra)
+    lines = raw.where(window).select("file_path", "line_no").distinct()
     if last is not None:
-        seen = (spark.read.parquet(f"{state_dir}/requests")
+        seen = (spark.read.schema("file_path string, line_no bigint, run int").parquet(f"{state_dir}/lines")
                 .where(F.col("run") <= last["run"]).select("file_path", "line_no"))
         batch = batch.join(seen, ["file_path", "line_no"], "left_anti")
-    (batch.withColumn("run", F.lit(run))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run").parquet(f"{state_dir}/requests"))
+        lines = lines.join(seen, ["file_path", "line_no"], "left_anti")
+    for rows, name in ((lines, "lines"), (batch, "requests")):
+        (rows.withColumn("run", F.lit(run))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run").parquet(f"{state_dir}/{name}"))
     return StagedRun(state_dir, run, since, until)
 
 
 def staged_rows(spark: SparkSession, staged: StagedRun) -> DataFrame:
     """The new requests a staged run wrote."""
-    return spark.read.parquet(f"{staged.state_dir}/requests").where(F.col("run") == staged.run).drop("run")
+    return spark.read.schema(f"{_REQUEST_SCHEMA}, server string, run int").parquet(f"{staged.state_dir}/requests").where(F.col("run") == staged.run).drop("run")
 
 
 def commit_run(spark: SparkSession, staged: StagedRun, **manifests: dict) -> None:
@@ -163,7 +166,7 @@ def derived_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame |
 def _read_days(spark: SparkSession, state_dir: str, name: str, manifest: dict) -> DataFrame:
     """The rows of the listed days, each from the run folder the manifest names, in one scan."""
     paths = [f"{state_dir}/{name}/v={v}/part={p}" for p, v in sorted(manifest.items())]
-    return (spark.read.option("basePath", f"{state_dir}/{name}").parquet(*paths)
+    return (spark.read.schema(f"{_EMPTY[name]}, part string, v int").option("basePath", f"{state_dir}/{name}").parquet(*paths)
             .withColumn("part", F.col("part").cast("string")).drop("v"))
 
 

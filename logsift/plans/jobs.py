@@ -47,9 +47,20 @@ def write_request_table(requests: DataFrame, table_dir: str, mode: str = "errori
      .write.mode(mode).partitionBy("day").parquet(table_dir))
 
 
+#: A stored request table; ``day`` is the partition column.
+REQUEST_TABLE_SCHEMA = (
+    "file_path string, line_no bigint, ip string, timestamp_str string, method string, url string, "
+    "status int, bytes bigint, timestamp timestamp, hour int, minute int, day date")
+
+
+def read_request_days(spark: SparkSession, table_dir: str) -> DataFrame:
+    """A stored request table with its ``day``; an empty one has no rows."""
+    return spark.read.schema(REQUEST_TABLE_SCHEMA).parquet(table_dir)
+
+
 def read_request_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """A stored request table, without its partition column."""
-    return spark.read.parquet(table_dir).select(*REQUEST_COLUMNS)
+    return read_request_days(spark, table_dir).select(*REQUEST_COLUMNS)
 
 
 def ingest_access_log_to(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
@@ -84,7 +95,7 @@ def ingest_with_quarantine_to(spark: SparkSession, data_dir: str, out_dir: str)
         F.when(~kept, F.when(F.col("_null_line"), "null_line").otherwise("no_match")).alias("reason"),
         F.when(~kept, F.col("ingested_at")).alias("ingested_at"))
     out.write.partitionBy("outcome").parquet(out_dir)
-    table = spark.read.parquet(out_dir)
+    table = _read_outcomes(spark, out_dir)
     return {
         "requests": f"{out_dir}/outcome=request",
         "quarantine": f"{out_dir}/outcome=quarantine",
@@ -93,9 +104,14 @@ def ingest_with_quarantine_to(spark: SparkSession, data_dir: str, out_dir: str)
     }
 
 
+def _read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    columns = REQUEST_TABLE_SCHEMA.replace("day date", "value string, reason string, ingested_at timestamp, outcome string")
+    return spark.read.schema(columns).parquet(out_dir)
+
+
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected logged lines written by ``ingest_with_quarantine_to``."""
-    return (spark.read.parquet(out_dir).where(F.col("outcome") == "quarantine")
+    return (_read_outcomes(spark, out_dir).where(F.col("outcome") == "quarantine")
             .select("file_path", "line_no", "value", "reason", "ingested_at"))
 
 
@@ -117,12 +133,14 @@ def detect_anomalies_to(requests: DataFrame, out_dir: str, ip_threshold: int = A
      .write.partitionBy("detector").parquet(out_dir))
     spark = requests.sparkSession
     counts = {r["detector"]: r["n"] for r in
-              spark.read.parquet(out_dir).groupBy("detector").agg(F.count(F.lit(1)).alias("n")).collect()}
+              read_detections(spark, out_dir).groupBy("detector").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {"high_volume": counts.get("high_volume", 0), "high_error": counts.get("high_error", 0)}
 
 
 def read_detections(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select("detector", "ip", "total_requests", "error_count", "error_rate")
+    """Flagged addresses written by ``detect_anomalies_to``; none flagged reads as empty."""
+    return (spark.read.schema("ip string, total_requests bigint, error_count bigint, error_rate double, detector string")
+            .parquet(out_dir).select("detector", "ip", "total_requests", "error_count", "error_rate"))
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +187,8 @@ def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary bundle (top URLs, top IPs, status distribution) as one table, written and read back."""
     out_dir = new_run_dir(spark, "traffic_summary")
     traffic_summary_frame(load_requests(spark, data_dir)).write.partitionBy("summary").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("summary", "rank", "item", "request_count")
+    return (spark.read.schema("rank int, item string, request_count bigint, summary string")
+            .parquet(out_dir).select("summary", "rank", "item", "request_count"))
 
 
 def log_analysis_run_to(spark: SparkSession, data_dir: str, out_dir: str,
@@ -216,16 +235,20 @@ def backfill_request_dates_to(spark: SparkSession, data_dir: str, table_dir: str
     """Recompute the stored request table for UTC dates ``first``..``last`` and replace only those dates.
 
     The table is partitioned by date; a dynamic partition overwrite replaces
-    exactly the date folders written, so other dates and NULL-time rows are
-    untouched and a rerun (or a rerun after a stop) leaves the same table.
+    exactly the date folders written, and stored dates that have no rows any more
+    are overwritten with none.  Other dates and NULL-time rows are untouched, and
+    a rerun (or a rerun after a stop) leaves the same table.
     """
     lo, hi = F.to_date(F.lit(first)), F.to_date(F.lit(last))
     fresh = load_requests(spark, data_dir).where(utc_date("timestamp").between(lo, hi))
     (fresh.withColumn("day", utc_date("timestamp"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table_dir))
-    return (spark.read.parquet(table_dir).where(F.col("day").between(lo, hi))
-            .select(*REQUEST_COLUMNS))
+    stored = read_request_days(spark, table_dir).where(F.col("day").between(lo, hi))
+    gone = stored.select("day").distinct().join(fresh.select(utc_date("timestamp").alias("day")), "day", "left_anti")
+    for row in gone.collect():
+        fresh.limit(0).write.mode("overwrite").parquet(f"{table_dir}/day={row.day.isoformat()}")
+    return read_request_days(spark, table_dir).where(F.col("day").between(lo, hi)).select(*REQUEST_COLUMNS)
 
 
 def backfill_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,10 +275,8 @@ def merge_daily_flags(spark: SparkSession, table_dir: str, state_dir: str, day:
 
     Reads only that day's partition of the stored request table.
     """
-    requests = spark.read.parquet(table_dir).where(F.col("day") == F.to_date(F.lit(day))).select(*REQUEST_COLUMNS)
-    (daily_flags(requests)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{state_dir}/daily_flags"))
+    requests = read_request_days(spark, table_dir).where(F.col("day") == F.to_date(F.lit(day))).select(*REQUEST_COLUMNS)
+    daily_flags(requests).drop("day").write.mode("overwrite").parquet(f"{state_dir}/daily_flags/day={day}")
 
 
 #: Stored daily flags (``day`` is the partition column).
@@ -298,7 +319,7 @@ def _registry_state(spark: SparkSession, data_dir: str) -> str:
     base = new_run_dir(spark, "flag_registry")
     table_dir = f"{base}/requests"
     write_request_table(load_requests(spark, data_dir), table_dir)
-    days = [r["day"] for r in spark.read.parquet(table_dir).where(F.col("day").isNotNull())
+    days = [r["day"] for r in read_request_days(spark, table_dir).where(F.col("day").isNotNull())
             .select("day").distinct().orderBy("day").collect()]
     state_dir = f"{base}/state"
     for d in days:

@@ -51,11 +51,6 @@ def _finish(fields: DataFrame) -> DataFrame:
     return fields.transform(drop_malformed_lines).transform(parse_log_timestamp).transform(add_time_parts)
 
 
-def parse_stream(lines: DataFrame, keep_server: bool = False) -> DataFrame:
-    """Parse streamed lines into requests (copies not yet removed)."""
-    return _finish(_fields(lines, keep_server))
-
-
 def earliest_deliveries(lines: DataFrame, fields: list[str]) -> DataFrame:
     """Per logged line, ``fields`` of its earliest delivery seen so far (a streaming aggregation).
 
@@ -71,10 +66,15 @@ def earliest_deliveries(lines: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def timely_requests(lines: DataFrame, keep_server: bool = False) -> DataFrame:
-    """Requests with a known time, once per logged line, under a one-hour event-time watermark."""
-    return (parse_stream(lines, keep_server).where(F.col("timestamp").isNotNull())
+    """Requests with a known time, once per logged line, under a one-hour event-time watermark.
+
+    Copies are removed before lines that do not parse, so a line whose first
+    delivery was damaged is not counted by a later one.
+    """
+    return (_fields(lines, keep_server).transform(parse_log_timestamp).transform(add_time_parts)
             .withWatermark("timestamp", LATENESS)
-            .dropDuplicates(["file_path", "line_no", "timestamp"]))
+            .dropDuplicates(["file_path", "line_no"])
+            .transform(drop_malformed_lines).where(F.col("timestamp").isNotNull()))
 
 
 def _start(df: DataFrame, checkpoint: str, sink: str, keys: list[str] | None, trigger: dict,
