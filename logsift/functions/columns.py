@@ -50,7 +50,7 @@ def utc_date(ts: Column | str) -> Column:
 def clean_text(c: Column | str) -> Column:
     """Trimmed of white space and lower-cased; NULL stays NULL."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(col))
+    return F.lower(F.trim(col, F.lit(" \t\n\r\x0b\x0c")))
 
 
 def url_path(url: Column | str = "url") -> Column:

@@ -64,16 +64,11 @@ def read_json(spark: SparkSession, path: str) -> dict:
     return json.loads("\n".join(lines))
 
 
-def commits(spark: SparkSession, state_dir: str) -> list[dict]:
-    """Committed runs of a state folder, oldest first."""
-    folder = f"{state_dir}/_commits"
-    return [read_json(spark, f"{folder}/{name}") for name in list_names(spark, folder) if name.endswith(".json")]
-
-
 def last_commit(spark: SparkSession, state_dir: str) -> dict | None:
     """The latest committed run, or None before the first commit."""
-    done = commits(spark, state_dir)
-    return done[-1] if done else None
+    folder = f"{state_dir}/_commits"
+    done = [name for name in list_names(spark, folder) if name.endswith(".json")]
+    return read_json(spark, f"{folder}/{done[-1]}") if done else None
 
 
 def commit(spark: SparkSession, state_dir: str, run: int, payload: dict) -> None:

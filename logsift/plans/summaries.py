@@ -275,11 +275,25 @@ def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.referrer_hosts(load_extended_requests(spark, data_dir))
 
 
+def _timed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = I.extract_extended_fields(read_access_lines(spark, data_dir))
+    return I.ingest_requests(raw, extra=["server", "response_time"])
+
+
 def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from logsift.operators.ingest import ingest_requests
+    return SK.response_time_percentiles(_timed_requests(spark, data_dir))
 
-    raw = I.extract_extended_fields(read_access_lines(spark, data_dir))
-    return SK.response_time_percentiles(ingest_requests(raw, extra=["server", "response_time"]))
+
+def slow_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.slow_endpoints(load_extended_requests(spark, data_dir))
+
+
+def server_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.server_hourly_health(_timed_requests(spark, data_dir), read_servers(spark, data_dir))
+
+
+def client_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.client_fingerprints(load_extended_requests(spark, data_dir))
 
 
 def approx_distinct_ips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
