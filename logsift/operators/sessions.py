@@ -1,9 +1,9 @@
 """Client sessions and URL transitions.
 
 A session is a client's run of requests with no gap over 30 minutes.  Both
-operators first fold requests to one row per (ip, second): a client can have at
-most one such row per second of the time span, so the per-client window that
-finds gaps is bounded by the span, not by how many requests a hot client sends.
+operators first fold requests to one row per (ip, second) and then look for gaps
+within each client's day, so a task holds at most one row per second of a day,
+however many requests a hot client sends.
 """
 
 from __future__ import annotations
@@ -21,17 +21,37 @@ def _timed(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("timestamp").isNotNull()).withColumn("sec", epoch_seconds("timestamp"))
 
 
+def _by_day(per_second: DataFrame, gap: int) -> DataFrame:
+    """Rows with their UTC day as ``_day``; a day's last ``gap`` seconds stand in the next day too, as ``_context``.
+
+    Each row then finds the client's row before it, if it lies within ``gap``, in
+    its own day, so one busy client is spread over its days.  ``gap`` is less than
+    a day.
+    """
+    day = F.floor(F.col("sec") / 86400)
+    days = F.array_distinct(F.array(day, F.floor((F.col("sec") + gap) / 86400)))
+    return per_second.withColumn("_day", F.explode(days)).withColumn("_context", F.col("_day") != day)
+
+
 def session_starts(per_second: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Add ``session_start`` (epoch seconds) to rows keyed by (ip, sec), one row per pair.
 
     A session starts at a client's first second and after every gap of more
-    than ``gap`` seconds; equal times never split.
+    than ``gap`` seconds; equal times never split.  A session that runs past
+    midnight takes its start from the last day that opened one.
     """
-    w = Window.partitionBy("ip").orderBy("sec")
-    prev = F.lag("sec").over(w)
-    flagged = per_second.withColumn("_new", prev.isNull() | (F.col("sec") - prev > gap))
-    start = F.max(F.when(F.col("_new"), F.col("sec"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return flagged.withColumn("session_start", start).drop("_new")
+    in_day = Window.partitionBy("ip", "_day").orderBy("sec")
+    days_before = Window.partitionBy("ip").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.lag("sec").over(in_day)
+    flagged = (_by_day(per_second, gap)
+               .withColumn("_new", F.when(prev.isNull() | (F.col("sec") - prev > gap), F.col("sec")))
+               .where(~F.col("_context")))
+    opened = (flagged.groupBy("ip", "_day").agg(F.max("_new").alias("_open"))
+              .withColumn("_open", F.max("_open").over(days_before)))
+    latest = F.max("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    return (flagged.join(opened, ["ip", "_day"])
+            .withColumn("session_start", F.coalesce(latest, "_open"))
+            .drop("_new", "_open", "_day", "_context"))
 
 
 def ip_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -88,10 +108,10 @@ def url_transitions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Data
     inner = (marked.where(F.col("from_url").isNotNull())
              .select("ip", "from_url", F.col("url").alias("to_url")))
     ends = marked.where(F.col("rn") == 1).select("ip", "sec", "first_url", "last_url")
-    w_ip = Window.partitionBy("ip").orderBy("sec")
-    across = (ends.withColumn("prev_sec", F.lag("sec").over(w_ip))
-              .withColumn("from_url", F.lag("last_url").over(w_ip))
-              .where(F.col("prev_sec").isNotNull() & (F.col("sec") - F.col("prev_sec") <= gap))
+    in_day = Window.partitionBy("ip", "_day").orderBy("sec")
+    across = (_by_day(ends, gap).withColumn("prev_sec", F.lag("sec").over(in_day))
+              .withColumn("from_url", F.lag("last_url").over(in_day))
+              .where(~F.col("_context") & F.col("prev_sec").isNotNull() & (F.col("sec") - F.col("prev_sec") <= gap))
               .select("ip", "from_url", F.col("first_url").alias("to_url")))
     return (inner.unionByName(across)
             .groupBy("from_url", "to_url")

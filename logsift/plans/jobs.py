@@ -429,7 +429,8 @@ def write_synthetic_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_detection_demo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate the first valid normal and mixed runs, write them as log text, ingest the text back,
-    detect anomalies and report each flagged address with whether it was a planted attacker."""
+    store its traffic summaries, detect anomalies and report each flagged address with whether it was
+    a planted attacker."""
     runs = read_synth_runs(spark, data_dir)
     profiles = read_traffic_profiles(spark, data_dir)
     checked = Y.validate_synth_runs(runs, profiles).where(F.col("valid") & (F.col("num_requests") > 0))
@@ -442,6 +443,7 @@ def synthetic_detection_demo(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{base}/rows")
     Y.format_log_lines(rows).select("value").write.text(f"{base}/logs")
     requests = ingest_text_lines(read_log_text(spark, f"{base}/logs"))
+    traffic_summary_frame(requests).write.partitionBy("summary").parquet(f"{base}/summaries")
     profile = A.ip_error_profile(requests)
     attackers = rows.where("is_attack").select("ip").distinct().withColumn("planted_attacker", F.lit(True))
     return (A.flag_detectors(profile).join(attackers, "ip", "left")
