@@ -72,7 +72,11 @@ def request_volume_spikes(requests: DataFrame, step: int = BUCKET_SECONDS) -> Da
 
     The baseline is NULL for the first 12 buckets, and a bucket is then not a spike.
     """
-    series = gap_filled(bucket_counts(requests, step), step)
+    return spike_flags(gap_filled(bucket_counts(requests, step), step)).orderBy("bucket_start")
+
+
+def spike_flags(series: DataFrame) -> DataFrame:
+    """A gap-filled series with the mean and deviation of the 12 buckets before, and ``is_spike``."""
     w = _baseline_window([])
     full = F.count(F.lit(1)).over(w) == BASELINE_BUCKETS
     mean = F.when(full, F.avg("requests").over(w))
@@ -80,10 +84,11 @@ def request_volume_spikes(requests: DataFrame, step: int = BUCKET_SECONDS) -> Da
     out = series.select(F.timestamp_seconds("bucket").alias("bucket_start"), "requests",
                         mean.alias("baseline_mean"), sd.alias("baseline_sd"))
     spike = F.coalesce(F.col("requests") > F.col("baseline_mean") + 3 * F.col("baseline_sd"), F.lit(False))
-    return out.withColumn("is_spike", spike).orderBy("bucket_start")
+    return out.withColumn("is_spike", spike)
 
 
-def _surges(series: DataFrame, keys: list[str], min_requests: int, rise: float) -> DataFrame:
+def surge_flags(series: DataFrame, keys: list[str], min_requests: int, rise: float) -> DataFrame:
+    """A gap-filled series with error rates, the pooled rate of the 12 buckets before, and ``is_surge``."""
     w = _baseline_window(keys)
     full = F.count(F.lit(1)).over(w) == BASELINE_BUCKETS
     base_req = F.sum("requests").over(w)
@@ -97,19 +102,25 @@ def _surges(series: DataFrame, keys: list[str], min_requests: int, rise: float)
     return out.withColumn("is_surge", F.coalesce(surge, F.lit(False)))
 
 
-def error_rate_surges(requests: DataFrame, step: int = BUCKET_SECONDS, min_requests: int = 50,
-                      rise: float = 0.2) -> DataFrame:
+#: Requests that a bucket needs for a surge, over all servers and for a single one, and the rise of its error rate.
+SURGE_REQUESTS = 50
+SERVER_SURGE_REQUESTS = 20
+SURGE_RISE = 0.2
+
+
+def error_rate_surges(requests: DataFrame, step: int = BUCKET_SECONDS, min_requests: int = SURGE_REQUESTS,
+                      rise: float = SURGE_RISE) -> DataFrame:
     """Every bucket with its error rate, the pooled rate of the previous 12 buckets and a surge flag.
 
     A surge needs at least ``min_requests`` requests and an error rate at least
     ``rise`` above the baseline.
     """
     series = gap_filled(bucket_counts(requests, step), step)
-    return _surges(series, [], min_requests, rise).orderBy("bucket_start")
+    return surge_flags(series, [], min_requests, rise).orderBy("bucket_start")
 
 
-def server_error_surges(requests: DataFrame, step: int = BUCKET_SECONDS, min_requests: int = 20,
-                        rise: float = 0.2) -> DataFrame:
+def server_error_surges(requests: DataFrame, step: int = BUCKET_SECONDS, min_requests: int = SERVER_SURGE_REQUESTS,
+                        rise: float = SURGE_RISE) -> DataFrame:
     """Error-rate surges per server (trimmed, lower-cased; no server left out), surge buckets only.
 
     Each server's series runs from its own first to last request; the window is
@@ -118,7 +129,7 @@ def server_error_surges(requests: DataFrame, step: int = BUCKET_SECONDS, min_req
     tagged = (requests.where(F.col("server").isNotNull())
               .withColumn("server", clean_text("server")))
     series = gap_filled(bucket_counts(tagged, step, ["server"]), step, ["server"])
-    return (_surges(series, ["server"], min_requests, rise)
+    return (surge_flags(series, ["server"], min_requests, rise)
             .where("is_surge")
             .select("server", "bucket_start", "requests", "errors", "error_rate", "baseline_rate"))
 

@@ -52,14 +52,29 @@ def committed_requests(spark: SparkSession, state_dir: str) -> DataFrame:
     last = state.last_commit(spark, state_dir)
     if last is None:
         return spark.createDataFrame([], _REQUEST_SCHEMA)
-    table = spark.read.schema(f"{_REQUEST_SCHEMA}, run int").parquet(f"{state_dir}/requests")
-    return table.where(F.col("run") <= last["run"]).select(*REQUEST_COLUMNS)
+    return _live_requests(spark, state_dir, last).select(*REQUEST_COLUMNS)
+
+
+def _live_requests(spark: SparkSession, state_dir: str, last: dict) -> DataFrame:
+    """The rows that commit ``last`` shows: of a compacted day only those written since.
+
+    Runs and days are folders, so superseded ones are pruned before any file is read.
+    """
+    table = spark.read.schema(_STORED_SCHEMA).parquet(f"{state_dir}/requests").where(F.col("run") <= last["run"])
+    since = [F.lit(x) for day, run in last.get("compacted", {}).items() for x in (day, run)]
+    return table.where(F.col("run") >= F.coalesce(F.create_map(*since)[_day_name()], F.lit(0))) if since else table
+
+
+def _day_name():
+    return F.coalesce(F.col("day").cast("string"), F.lit("none"))
 
 
 _REQUEST_SCHEMA = (
     "file_path string, line_no bigint, ip string, timestamp_str string, method string, url string, "
     "status int, bytes bigint, timestamp timestamp, hour int, minute int"
 )
+#: The stored request table; ``run`` and ``day`` (the UTC date) are its folders.
+_STORED_SCHEMA = f"{_REQUEST_SCHEMA}, server string, run int, day date"
 
 
 def stage_run(spark: SparkSession, data_dir: str, state_dir: str, until: int | None = None,
@@ -90,21 +105,23 @@ def stage_run(spark: SparkSession, data_dir: str, state_dir: str, until: int | N
                 .where(F.col("run") <= last["run"]).select("file_path", "line_no"))
         batch = batch.join(seen, ["file_path", "line_no"], "left_anti")
         lines = lines.join(seen, ["file_path", "line_no"], "left_anti")
-    for rows, name in ((lines, "lines"), (batch, "requests")):
-        (rows.withColumn("run", F.lit(run))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run").parquet(f"{state_dir}/{name}"))
+    lines.write.mode("overwrite").parquet(f"{state_dir}/lines/run={run}")
+    (batch.withColumn("day", utc_date("timestamp"))
+     .write.mode("overwrite").partitionBy("day").parquet(f"{state_dir}/requests/run={run}"))
     return StagedRun(state_dir, run, since, until)
 
 
 def staged_rows(spark: SparkSession, staged: StagedRun) -> DataFrame:
     """The new requests a staged run wrote."""
-    return spark.read.schema(f"{_REQUEST_SCHEMA}, server string, run int").parquet(f"{staged.state_dir}/requests").where(F.col("run") == staged.run).drop("run")
+    return (spark.read.schema(_STORED_SCHEMA).parquet(f"{staged.state_dir}/requests")
+            .where(F.col("run") == staged.run).drop("run", "day"))
 
 
 def commit_run(spark: SparkSession, staged: StagedRun, **manifests: dict) -> None:
     """Commit a staged run with its arrival cut-off and the day manifests of derived tables it wrote."""
-    state.commit(spark, staged.state_dir, staged.run, {"until": staged.until, "since": staged.since, **manifests})
+    last = state.last_commit(spark, staged.state_dir) or {}
+    state.commit(spark, staged.state_dir, staged.run, {
+        "until": staged.until, "since": staged.since, "compacted": last.get("compacted", {}), **manifests})
 
 
 def incremental_ingest_run(spark: SparkSession, data_dir: str, state_dir: str,
@@ -115,6 +132,53 @@ def incremental_ingest_run(spark: SparkSession, data_dir: str, state_dir: str,
     return staged
 
 
+# Compaction ----------------------------------------------------------------
+
+#: Size that the files of a compacted day should reach.
+TARGET_FILE_BYTES = 128 << 20
+
+
+def _files_by_day(spark: SparkSession, state_dir: str, last: dict) -> DataFrame:
+    """Per day of the visible table: requests, files, their bytes, the oldest run, and a digest of its lines."""
+    live = _live_requests(spark, state_dir, last).select(
+        "day", "run", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"),
+        F.xxhash64("file_path", "line_no").alias("line"))
+    return (live.groupBy("day", "run", "file", "size").agg(F.count(F.lit(1)).alias("requests"), F.bit_xor("line").alias("digest"))
+            .groupBy("day").agg(F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("files"), F.sum("size").alias("size"),
+                                F.min("run").alias("oldest"), F.max("run").alias("newest"), F.bit_xor("digest").alias("digest")))
+
+
+def compact_requests(spark: SparkSession, state_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Replace each day's small files by as few as ``target_bytes`` allows, and report them.
+
+    The merged rows go to a folder of their own, are checked against the old ones,
+    and become visible with one commit.  A run stopped before it changes nothing
+    for readers.  Days that are already compact stay as they are.  Superseded files
+    are kept for readers that have them open.
+    """
+    last = state.last_commit(spark, state_dir)
+    before = {r.day: r for r in _files_by_day(spark, state_dir, last).collect()} if last else {}
+    done = last.get("compacted", {}) if last else {}
+    name = {day: day.isoformat() if day else "none" for day in before}
+    wanted = {name[day]: -(-r.size // target_bytes) for day, r in before.items()
+              if r.files > -(-r.size // target_bytes) and not (r.oldest == r.newest == done.get(name[day]))}
+    after = before
+    if wanted:
+        run = last["run"] + 1
+        files = F.create_map(*(F.lit(x) for pair in wanted.items() for x in pair))[_day_name()]
+        (_live_requests(spark, state_dir, last).where(files.isNotNull())
+         .withColumn("part", F.pmod(F.xxhash64("file_path", "line_no"), files))
+         .repartition(sum(wanted.values()), "day", "part").drop("part", "run")
+         .write.mode("overwrite").partitionBy("day").parquet(f"{state_dir}/requests/run={run}"))
+        merged = {**last, "run": run, "compacted": {**done, **dict.fromkeys(wanted, run)}}
+        after = {r.day: r for r in _files_by_day(spark, state_dir, merged).collect()}
+        if {d: (r.requests, r.digest) for d, r in before.items()} != {d: (r.requests, r.digest) for d, r in after.items()}:
+            raise RuntimeError("compaction changed the rows; nothing was committed")
+        state.commit(spark, state_dir, run, merged)
+    return spark.createDataFrame([(day, r.requests, r.files, after[day].files) for day, r in before.items()],
+                                 "request_date date, requests bigint, files_before bigint, files_after bigint")
+
+
 # Derived tables -----------------------------------------------------------
 
 HOURLY_KEY = ["hour_start", "server", "status"]
@@ -219,6 +283,16 @@ def incremental_ingest(spark: SparkSession, data_dir: str, runs: int = 3) -> Dat
     return committed_requests(spark, state_dir)
 
 
+def compact_request_table(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Files of each date before and after compacting the table that ``runs`` incremental runs left."""
+    from logsift.session import new_run_dir
+
+    state_dir = new_run_dir(spark, "compact_request_table")
+    for until in arrival_cutoffs(spark, data_dir, runs):
+        incremental_ingest_run(spark, data_dir, state_dir, until)
+    return compact_requests(spark, state_dir)
+
+
 _EMPTY = {
     "hourly_rollup": "hour_start timestamp, server string, status int, requests bigint, total_bytes bigint",
     "ip_daily_profile": "day date, ip string, requests bigint, errors bigint, first_seen timestamp, last_seen timestamp",

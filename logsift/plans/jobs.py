@@ -8,6 +8,8 @@ over what was written, which cuts the lineage of long plans.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from logsift.functions.columns import utc_date
 from logsift.operators import anomalies as A
 from logsift.operators import features as FT
 from logsift.operators import labels as L
+from logsift.operators import privacy as P
 from logsift.operators import synth as Y
 from logsift.operators import traffic as T
 from logsift.operators.ingest import (
@@ -122,6 +125,28 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_quarantine(spark, out_dir)
 
 
+#: Session setting with the key for pseudonyms; Spark redacts settings with this ending in its logs.
+PSEUDONYM_KEY_CONF = "spark.logsift.pseudonym.secret"
+
+
+def pseudonymised_requests_to(requests: DataFrame, out_dir: str, key: bytes) -> DataFrame:
+    """Write a copy of the requests without client addresses and query strings."""
+    P.pseudonymise_requests(requests, key).write.parquet(out_dir)
+    return requests.sparkSession.read.schema(
+        "client string, timestamp timestamp, method string, path string, status int, bytes bigint").parquet(out_dir)
+
+
+def pseudonymised_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shareable request table under the session's secret key.
+
+    Without a key in ``spark.logsift.pseudonym.secret`` a new one is drawn and
+    forgotten, so clients cannot be matched with those of another run.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY_CONF, None)
+    return pseudonymised_requests_to(load_requests(spark, data_dir), new_run_dir(spark, "pseudonymised_requests"),
+                                     key.encode("utf-8") if key else secrets.token_bytes(32))
+
+
 # Detection and summaries -----------------------------------------------------
 
 

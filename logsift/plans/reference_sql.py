@@ -631,3 +631,49 @@ SELECT ip AS "IP Address", format('{:,}', total_requests) AS "Total Requests", f
        printf('%.1f', error_rate * 100.0) || '%' AS "Error Rate"
 FROM profile WHERE total_requests > 100 ORDER BY total_requests DESC, ip LIMIT 10
 """
+
+#: Log files and their lines that never arrived.
+MISSING_LOG_LINES_SQL = """
+WITH arrived AS (SELECT DISTINCT file_path, line_no FROM access_lines WHERE line_no >= 1),
+files AS (SELECT file_path, count(*) AS lines, max(line_no) AS last_line_no FROM arrived GROUP BY file_path),
+missing AS (SELECT file_path, min(n) AS first_missing
+            FROM (SELECT file_path, unnest(range(1, last_line_no + 1)) AS n FROM files) f
+            WHERE NOT EXISTS (SELECT 1 FROM arrived a WHERE a.file_path = f.file_path AND a.line_no = f.n) GROUP BY file_path)
+SELECT file_path, lines, last_line_no, last_line_no - lines AS missing_lines, first_missing FROM files LEFT JOIN missing USING (file_path)
+"""
+
+#: Requests of addresses while the verdict in force was malicious.
+UNBLOCKED_MALICIOUS_IPS_SQL = REQUESTS_CTE + """
+, labels AS (SELECT lower(trim(ip)) AS ip, lower(trim(verdict)) AS verdict, labeled_at, label_id FROM ip_labels WHERE verdict IS NOT NULL),
+judged AS (SELECT lower(r.ip) AS ip, r.status, r.timestamp,
+             (SELECT arg_max(l.verdict, (l.labeled_at, l.label_id)) FROM labels l WHERE l.ip = lower(r.ip) AND l.labeled_at <= r.timestamp) AS verdict
+           FROM requests r WHERE r.timestamp IS NOT NULL)
+SELECT ip, count(*) AS requests, count(*) FILTER (WHERE status < 400) AS served, min(timestamp) AS first_request, max(timestamp) AS last_request
+FROM judged WHERE verdict = 'malicious' GROUP BY ip
+"""
+
+
+def _top(column: str) -> str:
+    return (f"(SELECT {{'v': {column}, 'n': count(*)}} FROM involved i WHERE i.kind = s.kind AND i.scope IS NOT DISTINCT FROM s.scope "
+            f"AND i.first = s.first AND i.counted AND {column} IS NOT NULL GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1)")
+
+
+#: Runs of surge and spike buckets with the values most involved in each.
+INCIDENT_REPORT_SQL = REQUESTS_CTE + f"""
+, flags AS (
+  SELECT 'error_surge' AS kind, NULL AS scope, bucket_start FROM ({ERROR_RATE_SURGES_SQL}) WHERE is_surge
+  UNION ALL SELECT 'traffic_spike', NULL, bucket_start FROM ({REQUEST_VOLUME_SPIKES_SQL}) WHERE is_spike
+  UNION ALL SELECT 'server_error_surge', server, bucket_start FROM ({SERVER_ERROR_SURGES_SQL})),
+runs AS (SELECT *, bucket_start - INTERVAL 5 MINUTE * row_number() OVER (PARTITION BY kind, scope ORDER BY bucket_start) AS run FROM flags),
+spans AS (SELECT kind, scope, min(bucket_start) AS first, max(bucket_start) + INTERVAL 5 MINUTE AS past FROM runs GROUP BY kind, scope, run),
+involved AS MATERIALIZED (
+  SELECT s.kind, s.scope, s.first, r.status, r.url, r.ip, lower(trim(r.server)) AS server, s.kind = 'traffic_spike' OR r.status >= 400 AS counted
+  FROM spans s JOIN requests r ON r.timestamp >= s.first AND r.timestamp < s.past AND (s.scope IS NULL OR s.scope = lower(trim(r.server)))),
+tops AS (SELECT kind, first, past,
+    (SELECT count(*) FROM involved i WHERE i.kind = s.kind AND i.scope IS NOT DISTINCT FROM s.scope AND i.first = s.first) AS requests,
+    (SELECT count(*) FROM involved i WHERE i.kind = s.kind AND i.scope IS NOT DISTINCT FROM s.scope AND i.first = s.first AND status >= 400) AS errors,
+    {_top('server')} AS a, {_top('url')} AS b, {_top('status')} AS c, {_top('ip')} AS d FROM spans s)
+SELECT kind, first AS incident_start, past AS incident_end, requests, errors, a.v AS top_server, coalesce(a.n, 0) AS top_server_count,
+       b.v AS top_url, b.n AS top_url_count, c.v AS top_status, c.n AS top_status_count, d.v AS top_ip, d.n AS top_ip_count
+FROM tops
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logsift.operators import anomalies as A
 from logsift.operators import clients as C
 from logsift.operators import extended as X
+from logsift.operators import incidents as IN
 from logsift.operators import ingest as I
 from logsift.operators import labels as L
 from logsift.operators import quality as Q
@@ -337,3 +338,18 @@ def format_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomalous_ip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display table of the ten busiest high-volume clients: address, counts with separators, rate as a percentage."""
     return A.anomalous_ip_report(A.high_volume_ips(A.ip_error_profile(load_requests(spark, data_dir))))
+
+
+def missing_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log files with how many of their lines never arrived."""
+    return Q.missing_log_lines(read_access_lines(spark, data_dir))
+
+
+def unblocked_malicious_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that still sent requests while judged malicious."""
+    return L.unblocked_malicious_ips(load_requests(spark, data_dir), read_ip_labels(spark, data_dir))
+
+
+def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error surges and traffic spikes with the server, URL, status and client most involved."""
+    return IN.incident_report(load_requests(spark, data_dir, with_server=True))

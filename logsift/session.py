@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session setting that names the folder jobs write their results and state under.
 OUTPUT_ROOT_CONF = "spark.logsift.outputDir"
@@ -40,3 +40,11 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, for plans that read it several times."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)

@@ -27,7 +27,7 @@ from logsift.operators.ingest import (
     extract_log_fields,
     parse_log_timestamp,
 )
-from logsift.operators.timeseries import _surges, gap_filled
+from logsift.operators.timeseries import gap_filled, surge_flags
 from logsift.sources.tables import ACCESS_LINES_SCHEMA
 from logsift.streaming.sinks import latest_versions, versioned_writer
 
@@ -209,7 +209,7 @@ def read_surge_alerts(spark: SparkSession, sink: str, min_requests: int = 50, ri
     counts = latest_versions(spark, sink, ["bucket_start"]).select(
         F.unix_seconds("bucket_start").alias("bucket"), "requests", "errors", F.lit(0).alias("total_bytes"))
     series = gap_filled(counts, 300)
-    surges = _surges(series, [], min_requests, rise)
+    surges = surge_flags(series, [], min_requests, rise)
     newest = counts.agg(F.max("bucket").alias("m")).scalar()
     return (surges.where(F.col("is_surge") & (F.unix_seconds("bucket_start") + 300 + 3600 <= newest + 300))
             .select("bucket_start", "requests", "errors", "error_rate", "baseline_rate"))

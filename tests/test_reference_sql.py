@@ -60,6 +60,9 @@ PAIRS = [
     (S.late_arrival_report, R.LATE_ARRIVAL_REPORT_SQL),
     (S.server_offset_check, R.SERVER_OFFSET_CHECK_SQL),
     (S.unknown_server_lines, R.UNKNOWN_SERVER_LINES_SQL),
+    (S.missing_log_lines, R.MISSING_LOG_LINES_SQL),
+    (S.unblocked_malicious_ips, R.UNBLOCKED_MALICIOUS_IPS_SQL),
+    (S.incident_report, R.INCIDENT_REPORT_SQL),
     (S.latest_ip_labels, R.LATEST_IP_LABELS_SQL),
     (S.label_conflicts, R.LABEL_CONFLICTS_SQL),
     (S.labeled_ip_activity, R.LABELED_IP_ACTIVITY_SQL),
