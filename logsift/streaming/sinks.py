@@ -23,9 +23,11 @@ def versioned_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row of every key written by ``versioned_writer``."""
+def latest_versions(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The newest row of every key written by ``versioned_writer``, or the newest of batches earlier than ``before``."""
     table = spark.read.parquet(path)
+    if before is not None:
+        table = table.where(F.col("batch_id") < before)
     values = [c for c in table.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), "batch_id")
     return table.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
