@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.columns import epoch_seconds, is_error
-from logsift.session import new_run_dir
+from logsift.session import stored_once
 
 SESSION_GAP_SECONDS = 1800
 
@@ -57,20 +57,15 @@ def session_starts(per_second: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Dat
 def ip_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per client session: start, end, requests, errors, distinct URLs and duration in seconds.
 
-    The log is read once, into per-(ip, second, url) counts, which are
-    written as a Parquet table in a fresh folder under the session's shared
-    root (an eager job), so the branches below read that table instead of the
-    log and the lineage is cut.  Session bounds come
+    The log is read once, into per-(ip, second, url) counts, which are stored in
+    the shared checkpoint folder (an eager job), so the branches below read them
+    instead of the log and the lineage is cut.  Session bounds come
     from their per-second sums, and distinct URLs from joining the counts to
     their session on (ip, second) -- a key spread over seconds, so even a hot
     client's rows are split.
     """
-    spark = requests.sparkSession
-    path = f"{new_run_dir(spark, 'ip_sessions')}/per_second_url"
-    (_timed(requests).groupBy("ip", "sec", "url")
-     .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_error()).alias("e"))
-     .write.parquet(path))
-    base = spark.read.parquet(path)
+    base = stored_once(_timed(requests).groupBy("ip", "sec", "url")
+                       .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_error()).alias("e")))
     per_second = base.groupBy("ip", "sec").agg(F.sum("n").alias("n"), F.sum("e").alias("e"))
     starts = session_starts(per_second, gap)
     sessions = (starts.groupBy("ip", "session_start")

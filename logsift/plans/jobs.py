@@ -32,7 +32,7 @@ from logsift.operators.ingest import (
 )
 from logsift.plans import state
 from logsift.plans.common import ingest_text_lines, load_requests
-from logsift.session import new_run_dir
+from logsift.session import new_run_dir, stored_once
 from logsift.sources.tables import (
     read_access_lines,
     read_ip_labels,
@@ -77,12 +77,17 @@ def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_access_log_to(spark, data_dir, new_run_dir(spark, "requests"))
 
 
+#: Where a job keeps the counts it reports; Spark's readers skip names that begin with an underscore.
+REPORT_FILE = "_report.json"
+
+
 def ingest_with_quarantine_to(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Store the request table and the quarantine of rejected lines in one pass.
 
     Each logged line is parsed, deduplicated and written once, into
-    ``outcome=request`` or ``outcome=quarantine``; only rejected lines carry
-    their text through the shuffle.  Returns the two folders and their counts.
+    ``outcome=request`` (a request table by date) or ``outcome=quarantine``; only
+    rejected lines carry their text through the shuffle.  Returns the two folders
+    and their counts, which are also kept in ``_report.json``.
     """
     raw = read_access_lines(spark, data_dir)
     fields = extract_log_fields(raw.withColumn("_line", F.col("value")))
@@ -92,23 +97,21 @@ def ingest_with_quarantine_to(spark: SparkSession, data_dir: str, out_dir: str)
     kept = is_matched()
     requests = parse_log_timestamp(lines).transform(add_time_parts)
     out = requests.select(
-        *REQUEST_COLUMNS,
+        *REQUEST_COLUMNS, utc_date("timestamp").alias("day"),
         F.when(kept, F.lit("request")).otherwise(F.lit("quarantine")).alias("outcome"),
         F.when(~kept, F.col("_rejected_text")).alias("value"),
         F.when(~kept, F.when(F.col("_null_line"), "null_line").otherwise("no_match")).alias("reason"),
         F.when(~kept, F.col("ingested_at")).alias("ingested_at"))
-    out.write.partitionBy("outcome").parquet(out_dir)
-    table = _read_outcomes(spark, out_dir)
-    return {
-        "requests": f"{out_dir}/outcome=request",
-        "quarantine": f"{out_dir}/outcome=quarantine",
-        "kept": table.where(F.col("outcome") == "request").count(),
-        "quarantined": table.where(F.col("outcome") == "quarantine").count(),
-    }
+    out.write.partitionBy("outcome", "day").parquet(out_dir)
+    counts = dict(_read_outcomes(spark, out_dir).groupBy("outcome").count().collect())
+    report = {"requests": f"{out_dir}/outcome=request", "quarantine": f"{out_dir}/outcome=quarantine",
+              "kept": counts.get("request", 0), "quarantined": counts.get("quarantine", 0)}
+    state.write_json(spark, f"{out_dir}/{REPORT_FILE}", report)
+    return report
 
 
 def _read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    columns = REQUEST_TABLE_SCHEMA.replace("day date", "value string, reason string, ingested_at timestamp, outcome string")
+    columns = f"{REQUEST_TABLE_SCHEMA}, value string, reason string, ingested_at timestamp, outcome string"
     return spark.read.schema(columns).parquet(out_dir)
 
 
@@ -152,14 +155,19 @@ def pseudonymised_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_anomalies_to(requests: DataFrame, out_dir: str, ip_threshold: int = A.IP_THRESHOLD,
                         error_rate_threshold: float = A.ERROR_RATE_THRESHOLD) -> dict:
-    """Write both detectors' results (``detector=high_volume`` / ``detector=high_error``) and count them."""
+    """Write both detectors' results (``detector=high_volume`` / ``detector=high_error``).
+
+    Returns how many addresses each flags, also kept in ``_report.json``.
+    """
     profile = A.ip_error_profile(requests)
     (A.flag_detectors(profile, ip_threshold, error_rate_threshold)
      .write.partitionBy("detector").parquet(out_dir))
     spark = requests.sparkSession
     counts = {r["detector"]: r["n"] for r in
               read_detections(spark, out_dir).groupBy("detector").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {"high_volume": counts.get("high_volume", 0), "high_error": counts.get("high_error", 0)}
+    report = {"high_volume": counts.get("high_volume", 0), "high_error": counts.get("high_error", 0)}
+    state.write_json(spark, f"{out_dir}/{REPORT_FILE}", report)
+    return report
 
 
 def read_detections(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -399,7 +407,7 @@ def ip_reputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_traffic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour clusters of client addresses from their traffic features (no labels used)."""
-    return FT.traffic_clusters(FT.ip_feature_table(load_requests(spark, data_dir)))
+    return FT.traffic_clusters(stored_once(FT.ip_feature_table(load_requests(spark, data_dir))))
 
 
 # Synthetic logs ----------------------------------------------------------------

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logsift.operators.timeseries import ewma_traffic_alerts
 from logsift.plans import incremental as INC
 from logsift.plans import jobs as J
+from logsift.plans import state
 
 
 def write_log(spark, folder, rows, source):
@@ -94,3 +95,14 @@ def test_moving_average_remembers_a_burst_days_before(spark):
         assert row.requests == n and row.is_alert == (average is not None and n > 3 * average and n >= 20)
         average = float(n) if average is None else 0.1 * n + 0.9 * average
         assert row.ewma == pytest.approx(average, rel=1e-9)
+
+
+def test_jobs_keep_the_counts_they_report(spark, odd_dir, tmp_path):
+    found = J.ingest_with_quarantine_to(spark, odd_dir, f"{tmp_path}/ingest")
+    assert J.read_request_table(spark, found["requests"]).count() == found["kept"] > 0
+    assert J.read_request_days(spark, found["requests"]).where("day = date'2026-03-04'").count() > 0
+    assert J.read_quarantine(spark, f"{tmp_path}/ingest").count() == found["quarantined"] > 0
+    assert state.read_json(spark, f"{tmp_path}/ingest/{J.REPORT_FILE}") == found
+    flagged = J.detect_anomalies_to(J.read_request_table(spark, found["requests"]), f"{tmp_path}/flags")
+    assert state.read_json(spark, f"{tmp_path}/flags/{J.REPORT_FILE}") == flagged
+    assert J.read_detections(spark, f"{tmp_path}/flags").count() == sum(flagged.values())
