@@ -15,8 +15,14 @@ from logsift.session import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without text or letters, for which no language can be told."""
-    found = identify_languages(docs, fit_language_code(docs)).where(F.col("lang_pred") == UNDETERMINED)
+    """Drops documents without text or letters, for which no language can be told.
+
+    Where no document has a language to learn from, none is rejected.
+    """
+    code = fit_language_code(docs)
+    if not code.languages:
+        return docs
+    found = identify_languages(docs, code).where(F.col("lang_pred") == UNDETERMINED)
     return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
