@@ -8,6 +8,7 @@ import corpus_pipeline
 from logsift.llm.tables import DOCUMENTS_SCHEMA
 from tests.llm.helpers import prose
 
+
 def write_documents(spark, folder, rows):
     spark.createDataFrame(rows, DOCUMENTS_SCHEMA).write.parquet(f"{folder}/documents.parquet")
     return str(folder)
