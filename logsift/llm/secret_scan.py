@@ -13,27 +13,43 @@ ASSIGNED_LENGTH = 8
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_RUN = r"[0-9a-f]{32,}"
 
+#: Strings that may hold a credential of any character class.
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+
 #: Strings that look random but are no secrets: placeholders, samples and digests of files.
 ALLOWED = r"(?i)example|sample|placeholder|changeme|dummy|redacted|^sha(?:256|384|512)-|x{6}|0{8}|(?:0123456789|abcdefghij)"
 
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Strings over ``alphabet`` whose windows of ``window`` characters reach ``bits`` of entropy."""
+    """Strings over ``alphabet`` whose windows of ``window`` characters reach ``bits`` of entropy.
+
+    Shorter strings are held to ``short_bits`` in ``SHORT_WINDOW`` characters.  A
+    string must also match ``holds``, which tells keys from words and numbers.
+    """
 
     kind: str
     alphabet: str
     pattern: str
     window: int
     bits: float
+    short_bits: float
+    holds: str
 
 
+SHORT_WINDOW = 20
 _DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
-#: Upper-case hex keys, and mixed strings as in base64.  32 characters carry at
-#: most 4 and 5 bits; words and numbers stay well below these thresholds.
+_UPPER = _LOWER.upper()
+#: About 1 in 100 random strings as long as the window stays below its threshold, or
+#: fewer.  Strings of letters in one case are taken for words.
 CLASSES = (
-    CharacterClass("upper_hex", _DIGITS + "ABCDEF", r"[0-9A-F]{32,}", 32, 3.3),
-    CharacterClass("base64", _DIGITS + _LOWER + _LOWER.upper() + "+/_-", r"[A-Za-z0-9+/_-]{32,}", 32, 4.2),
+    CharacterClass("upper_hex", _DIGITS + "ABCDEF", r"[0-9A-F]{20,}", 32, 3.3, 2.84, r"^.{32}|^(?=.*[0-9]).*[A-F]"),
+    CharacterClass("base64", _DIGITS + _LOWER + _UPPER + "+/_-", r"[A-Za-z0-9+/_-]{20,}", 32, 4.2, 3.58,
+                   r"^.{32}|^(?=.*[a-z])(?=.*[A-Z]).*(?:[A-Za-z][0-9]|[0-9][A-Za-z])"),
+    CharacterClass("mixed_hex", _DIGITS + "ABCDEFabcdef", r"[0-9A-Fa-f]{20,}", 32, 3.48, 2.84, r"^(?=.*[0-9]).*[a-f]"),
+    CharacterClass("lower_digits", _DIGITS + _LOWER, r"[a-z0-9]{20,}", 32, 3.85, 3.34, r"^(?=.*[0-9]).*[g-z]"),
+    CharacterClass("upper_digits", _DIGITS + _UPPER, r"[A-Z0-9]{20,}", 32, 3.85, 3.34, r"^(?=.*[0189]).*[G-Z]"),
+    CharacterClass("base32", _DIGITS + _UPPER, r"[A-Z0-9]{20,}", 32, 3.77, 3.28, r"^(?=.*[2-7])(?=.*[G-Z])[A-Z2-7]+$"),
 )
 
 
@@ -61,11 +77,15 @@ def random_windows(value: Column, kind: CharacterClass) -> Column:
     The window slides by one character at a time.  Each step changes two counts
     and their two terms of the sum of n * log2(n), from which the entropy follows.
     """
-    width = kind.window
-    most = width * (math.log2(width) - kind.bits)
-    terms = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(width + 2)))
+    def by_length(whole: float, short: float) -> Column:
+        return F.when(F.length(value) >= kind.window, F.lit(whole)).otherwise(F.lit(short))
+
+    size = by_length(kind.window, SHORT_WINDOW)
+    limit = by_length(kind.window * (math.log2(kind.window) - kind.bits), SHORT_WINDOW * (math.log2(SHORT_WINDOW) - kind.short_bits))
+    terms = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(kind.window + 2)))
 
     def step(state: Column, i: Column) -> Column:
+        width, most = state["width"], state["most"]
         coming = F.call_function("locate", F.substring(value, i + 1, F.lit(1)), F.lit(kind.alphabet))
         going = F.when(i >= width, F.call_function(
             "locate", F.substring(value, i + 1 - width, F.lit(1)), F.lit(kind.alphabet))).otherwise(0)
@@ -82,11 +102,12 @@ def random_windows(value: Column, kind: CharacterClass) -> Column:
         begins = F.when(hit & ~joins, F.concat(state["spans"], F.array(i + 1 - width))).otherwise(state["spans"])
         ends = (F.when(joins, F.concat(F.slice(state["ends"], 1, F.size(state["ends"]) - 1), F.array(i + 1)))
                 .when(hit, F.concat(state["ends"], F.array(i + 1))).otherwise(state["ends"]))
-        return F.struct(moved.alias("counts"), total.alias("total"), begins.alias("spans"), ends.alias("ends"))
+        return F.struct(moved.alias("counts"), total.alias("total"), begins.alias("spans"), ends.alias("ends"),
+                        width.alias("width"), most.alias("most"))
 
     none = F.array().cast("array<int>")
     first = F.struct(F.array_repeat(F.lit(0), len(kind.alphabet)).alias("counts"), F.lit(0.0).alias("total"),
-                     none.alias("spans"), none.alias("ends"))
+                     none.alias("spans"), none.alias("ends"), size.alias("width"), limit.alias("most"))
     return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), first, step,
                        lambda s: F.arrays_zip(s["spans"].alias("start"), s["ends"].alias("end")))
 
@@ -98,10 +119,11 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans``.  The base
     kinds are assignments to a name such as "password" (8 or more characters),
     access keys, and runs of 32 or more hex digits.  Added to them are stretches
-    of high entropy, one kind per character class, in strings that neither
-    overlap a base span nor match ``allowed``.  ``spans`` lists kind:start:end by
-    start and kind; ``base_sha256`` is the digest of the base kinds' list.  Null
-    and empty texts have no spans.  Rows are judged one by one, so repeated rows
+    of high entropy, one kind per character class, in strings of 20 or more
+    characters that neither overlap a base span nor match ``allowed``.  A stretch
+    that is random for several classes is listed under each.  ``spans`` lists
+    kind:start:end by start and kind; ``base_sha256`` is the digest of the base
+    kinds' list.  Null and empty texts have no spans.  Rows are judged one by one, so repeated rows
     give repeated results and other columns play no part.
     """
     names = F.array(*map(F.lit, ["assign", "access", "hex", *(c.kind for c in classes)]))
@@ -116,7 +138,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     found = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
         "doc_id", "text", all_of(ASSIGNMENT).alias("assign"), all_of(ACCESS_KEY).alias("access"),
-        all_of(HEX_RUN).alias("hex"), *(all_of(c.pattern).alias(c.kind) for c in classes))
+        all_of(HEX_RUN).alias("hex"), all_of(CANDIDATE).alias("candidate"))
 
     def assigned(span: Column) -> Column:
         match = F.substring(text, span["start"] + 1, span["end"] - span["start"])
@@ -125,23 +147,31 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     placed = found.select(
         "doc_id", "text", F.filter(spans_of(text, F.col("assign"), 0), assigned).alias("assign"),
         spans_of(text, F.col("access"), 1).alias("access"), spans_of(text, F.col("hex"), 2).alias("hex"),
-        *(spans_of(text, F.col(c.kind), 3 + i).alias(c.kind) for i, c in enumerate(classes)))
+        spans_of(text, F.col("candidate"), 3).alias("candidate"))
     based = placed.withColumn("base", F.array_sort(F.concat("assign", "access", "hex")))
 
-    def random_parts(kind: CharacterClass) -> Column:
-        def fresh(span: Column) -> Column:
-            value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-            return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"])) & ~value.rlike(allowed)
+    def written_at(span: Column) -> Column:
+        return F.struct(span["start"].alias("start"), F.substring(text, span["start"] + 1, span["end"] - span["start"]).alias("value"))
+
+    def fresh(span: Column) -> Column:
+        return (~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+                & ~written_at(span)["value"].rlike(allowed))
+
+    def random_parts(kind: CharacterClass, order: int) -> Column:
+        def strings(rest: Column) -> Column:
+            found = F.regexp_extract_all(rest["value"], F.lit(kind.pattern), F.lit(0))
+            return F.transform(spans_of(rest["value"], found, order), lambda s: F.struct(
+                (rest["start"] + s["start"]).alias("start"),
+                F.substring(rest["value"], s["start"] + 1, s["end"] - s["start"]).alias("value")))
 
-        def parts(span: Column) -> Column:
-            value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-            return F.transform(random_windows(value, kind), lambda w: F.struct(
-                (span["start"] + w["start"]).alias("start"), span["kind"].alias("kind"),
-                (span["start"] + w["end"]).alias("end")))
+        def windows(string: Column) -> Column:
+            return F.transform(random_windows(string["value"], kind), lambda w: F.struct(
+                (string["start"] + w["start"]).alias("start"), F.lit(order).alias("kind"), (string["start"] + w["end"]).alias("end")))
 
-        return F.flatten(F.transform(F.filter(kind.kind, fresh), parts))
+        return F.flatten(F.transform(F.filter(
+            F.flatten(F.transform("rest", strings)), lambda s: s["value"].rlike(kind.holds)), windows))
 
-    return based.select(
+    return based.withColumn("rest", F.transform(F.filter("candidate", fresh), written_at)).select(
         "doc_id", F.size("assign").cast("bigint").alias("n_assign"), F.size("access").cast("bigint").alias("n_access"),
         F.size("hex").cast("bigint").alias("n_hex"), F.sha2(written(F.col("base")), 256).alias("base_sha256"),
-        written(F.array_sort(F.concat("base", *map(random_parts, classes)))).alias("spans"))
+        written(F.array_sort(F.concat("base", *(random_parts(c, 3 + i) for i, c in enumerate(classes))))).alias("spans"))
