@@ -13,6 +13,9 @@ ASSIGNED_LENGTH = 8
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_RUN = r"[0-9a-f]{32,}"
 
+#: Digests of files, as in integrity attributes; in base64 they may hold slashes.
+DIGEST = (r"sha256-(?:[0-9A-Fa-f]{64}|[A-Za-z0-9+/_-]{43})|sha384-(?:[0-9A-Fa-f]{96}|[A-Za-z0-9+/_-]{64})"
+          r"|sha512-(?:[0-9A-Fa-f]{128}|[A-Za-z0-9+/_-]{86})")
 #: Strings that may hold a credential of any character class.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 
@@ -112,6 +115,23 @@ def random_windows(value: Column, kind: CharacterClass) -> Column:
                        lambda s: F.arrays_zip(s["spans"].alias("start"), s["ends"].alias("end")))
 
 
+def blank_out(value: Column, start: Column, spans: Column) -> Column:
+    """``value``, which stands at ``start``, with blanks where ``spans`` cover it."""
+
+    def blank(rest: Column, span: Column) -> Column:
+        first = F.greatest(span["start"] - start, F.lit(0))
+        length = F.least(span["end"] - start, F.length(value)) - first
+        return F.when(length > 0, F.overlay(rest, F.repeat(F.lit(" "), length), first + 1, length)).otherwise(rest)
+
+    return F.aggregate(spans, value, blank)
+
+
+def blank_allowed(value: Column, allowed: str) -> Column:
+    """``value`` with blanks for the parts between slashes that match ``allowed``."""
+    return F.array_join(F.transform(F.split(value, "/"), lambda part: F.when(
+        part.rlike(allowed), F.repeat(F.lit(" "), F.length(part))).otherwise(part)), "/")
+
+
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  classes: tuple[CharacterClass, ...] = CLASSES, allowed: str = ALLOWED) -> DataFrame:
     """One row per document with the credentials found in its whole text.
@@ -120,7 +140,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     kinds are assignments to a name such as "password" (8 or more characters),
     access keys, and runs of 32 or more hex digits.  Added to them are stretches
     of high entropy, one kind per character class, in strings of 20 or more
-    characters that neither overlap a base span nor match ``allowed``.  A stretch
+    characters.  Base spans, digests and the parts between slashes that match
+    ``allowed`` are cut out of a string, and what remains is scanned.  A stretch
     that is random for several classes is listed under each.  ``spans`` lists
     kind:start:end by start and kind; ``base_sha256`` is the digest of the base
     kinds' list.  Null and empty texts have no spans.  Rows are judged one by one, so repeated rows
@@ -138,7 +159,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     found = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
         "doc_id", "text", all_of(ASSIGNMENT).alias("assign"), all_of(ACCESS_KEY).alias("access"),
-        all_of(HEX_RUN).alias("hex"), all_of(CANDIDATE).alias("candidate"))
+        all_of(HEX_RUN).alias("hex"), all_of(DIGEST).alias("digest"), all_of(CANDIDATE).alias("candidate"))
 
     def assigned(span: Column) -> Column:
         match = F.substring(text, span["start"] + 1, span["end"] - span["start"])
@@ -147,15 +168,13 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     placed = found.select(
         "doc_id", "text", F.filter(spans_of(text, F.col("assign"), 0), assigned).alias("assign"),
         spans_of(text, F.col("access"), 1).alias("access"), spans_of(text, F.col("hex"), 2).alias("hex"),
-        spans_of(text, F.col("candidate"), 3).alias("candidate"))
+        spans_of(text, F.col("digest"), 3).alias("digest"), spans_of(text, F.col("candidate"), 3).alias("candidate"))
     based = placed.withColumn("base", F.array_sort(F.concat("assign", "access", "hex")))
 
-    def written_at(span: Column) -> Column:
-        return F.struct(span["start"].alias("start"), F.substring(text, span["start"] + 1, span["end"] - span["start"]).alias("value"))
-
-    def fresh(span: Column) -> Column:
-        return (~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-                & ~written_at(span)["value"].rlike(allowed))
+    def remaining(span: Column) -> Column:
+        value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+        return F.struct(span["start"].alias("start"), blank_allowed(
+            blank_out(value, span["start"], F.concat("base", "digest")), allowed).alias("value"))
 
     def random_parts(kind: CharacterClass, order: int) -> Column:
         def strings(rest: Column) -> Column:
@@ -171,7 +190,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return F.flatten(F.transform(F.filter(
             F.flatten(F.transform("rest", strings)), lambda s: s["value"].rlike(kind.holds)), windows))
 
-    return based.withColumn("rest", F.transform(F.filter("candidate", fresh), written_at)).select(
+    return based.withColumn("rest", F.transform("candidate", remaining)).select(
         "doc_id", F.size("assign").cast("bigint").alias("n_assign"), F.size("access").cast("bigint").alias("n_access"),
         F.size("hex").cast("bigint").alias("n_hex"), F.sha2(written(F.col("base")), 256).alias("base_sha256"),
         written(F.array_sort(F.concat("base", *(random_parts(c, 3 + i) for i, c in enumerate(classes))))).alias("spans"))
