@@ -51,14 +51,14 @@ def write_shards(docs: DataFrame, path: str, key: int = 1, vocabulary: str | Non
                  text_col: str = "text", sequence_tokens: int = SEQUENCE_TOKENS, shard_chars: int = SHARD_CHARS) -> None:
     """Writes the token ids of all documents to the new folder ``path``.
 
-    The permutation deals the documents out to shards of about ``shard_chars``
-    characters.  Within a shard they are joined, each closed by the end id, and
-    cut into sequences; the permutation then gives every sequence its slot in the
-    shard.  Shards follow each other, so each sequence has one slot in the whole
-    order, fixed by ``key`` and the documents.  The last id of every sequence is
-    the end id too, as Spark's text writer sets it between records; the last
-    sequence of a shard is filled up with it.  Null text counts as empty; ids may
-    repeat, and documents without id count as id 0.
+    The permutation shuffles the documents, which are joined in parts of about
+    ``shard_chars`` characters, each document closed by the end id, and cut into
+    sequences.  It then gives every sequence its place among all sequences, so
+    those of a long document spread over the whole order.  The order is fixed by
+    ``key`` and the documents.  The last id of every sequence is the end id too,
+    as Spark's text writer sets it between records; the last sequence of a part
+    is filled up with it.  Null text counts as empty; ids may repeat, and
+    documents without id count as id 0.
     """
     vocabulary = vocabulary or default_vocabulary()
     texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(0)).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -66,28 +66,35 @@ def write_shards(docs: DataFrame, path: str, key: int = 1, vocabulary: str | Non
     least, span = least or 0, (most or 0) - (least or 0) + 1
     shards = max(1, -(-(chars or 0) // shard_chars))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = permute(batch.column("doc_id").to_numpy() - least, span, key)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)], [*batch.schema.names, "place"])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = load_encoding(vocabulary)
+        for ids, texts in row_slices(batches, "doc_id", "text"):
+            tokens = [np.array([*encoding.encode_ordinary(t), END_OF_DOCUMENT], dtype="<u2").tobytes() for t in texts]
+            place = permute(np.array(ids, dtype=np.int64) - least, span, key)
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(tokens, pa.binary())], ["place", "tokens"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, held = load_encoding(vocabulary), bytearray()
-        for (texts,) in row_slices(batches, "text"):
-            for text in texts:
-                held += np.array([*encoding.encode_ordinary(text), END_OF_DOCUMENT], dtype="<u2").tobytes()
+        held, part = bytearray(), 0
+        for parts, tokens in row_slices(batches, "part", "tokens"):
+            part = parts[0]
+            held += b"".join(tokens)
         record = 2 * (sequence_tokens - 1)
         rows = -(-len(held) // record)
         held += np.full((rows * record - len(held)) // 2, END_OF_DOCUMENT, dtype="<u2").tobytes()
-        slots = np.argsort(permute(np.arange(rows), max(rows, 1), key))
+        order = permute(np.arange(rows) + (part << 32), 1 << 62, key)
+        shard = (order >> 31) * shards >> 31
         for start in range(0, rows, 1024):
+            end = min(start + 1024, rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([bytes(held[i * record:(i + 1) * record]) for i in slots[start:start + 1024]], pa.binary())], ["record"])
-
-    (texts.mapInArrow(deal, "doc_id bigint, text string, place bigint")
-     .repartitionById(shards, F.floor(F.col("place") / F.lit(span) * shards).cast("int"))
-     .sortWithinPartitions("place", "text").select("text")
-     .mapInArrow(cut, "record binary").select(F.col("record").cast("string"))
+                [pa.array(shard[start:end].astype(np.int32)), pa.array(order[start:end]),
+                 pa.array([bytes(held[i * record:(i + 1) * record]) for i in range(start, end)], pa.binary())],
+                ["shard", "order", "record"])
+
+    (texts.mapInArrow(encode, "place bigint, tokens binary")
+     .withColumn("part", F.least(F.floor(F.col("place") / F.lit(span) * shards), F.lit(shards - 1)).cast("int"))
+     .repartitionById(shards, "part").sortWithinPartitions("place", "tokens").select("part", "tokens")
+     .mapInArrow(cut, "shard int, order bigint, record binary")
+     .repartitionById(shards, "shard").sortWithinPartitions("order").select(F.col("record").cast("string"))
      .write.text(path, lineSep=chr(END_OF_DOCUMENT) + "\0"))
 
 

@@ -92,6 +92,16 @@ def test_shards_hold_every_document_and_resume_anywhere(spark, scratch_dir):
     assert [r.ids_crc32 for r in sorted(shards.read_slots(spark, again, sequence_tokens=64).collect())] == [r.ids_crc32 for r in rows]
 
 
+def test_a_long_document_spreads_over_the_whole_order(spark, scratch_dir):
+    docs = spark.createDataFrame([(0, "wizards " * 20_000), *((i, "the old mills " * 500) for i in range(1, 40))], "doc_id bigint, text string")
+    shards.write_shards(docs, f"{scratch_dir}/long", sequence_tokens=64, shard_chars=60_000)
+    rows = sorted(shards.read_slots(spark, f"{scratch_dir}/long", sequence_tokens=64).collect())
+    word = np.bincount(load_encoding(default_vocabulary()).encode_ordinary("wizards " * 50)).argmax()
+    own = [r.slot for r in rows if (np.frombuffer(r.ids, "<u2") == word).any()]
+    quarters = np.bincount([4 * slot // len(rows) for slot in own], minlength=4)
+    assert quarters.min() > len(own) / 8
+
+
 def test_empty_tables(spark, scratch_dir):
     assert packing.pack_documents(no_documents(spark)).count() == 0
     shards.write_shards(no_documents(spark), f"{scratch_dir}/none")
