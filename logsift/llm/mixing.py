@@ -69,11 +69,14 @@ def schedule(docs: DataFrame, quotas: Sequence[int]) -> DataFrame:
     Slot t goes to the source in whose share of the range the t-th golden-ratio
     point falls, so any stretch of slots holds the sources close to their shares.
     The few slots by which a source misses its quota are taken from the last ones
-    of the sources that exceed theirs.
+    of the sources that exceed theirs.  A source without a quota gets no slot.
     """
     total = sum(quotas)
-    bounds = np.array([(sum(quotas[:i + 1]) << 64) // max(total, 1) - 1 for i in range(len(quotas))], dtype=np.uint64)
-    spread = np.uint64((1 << 64) // max(total, 1) if total > 1 else 1)
+    if not total:
+        return docs.sparkSession.createDataFrame([], "slot bigint, source_at int, rank bigint")
+    drawable = np.array([i for i, quota in enumerate(quotas) if quota], dtype=np.int32)
+    bounds = np.array([(sum(quotas[:i + 1]) << 64) // total - 1 for i in drawable], dtype=np.uint64)
+    spread = np.uint64((1 << 64) // total if total > 1 else 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,14 +85,14 @@ def schedule(docs: DataFrame, quotas: Sequence[int]) -> DataFrame:
                 point = (slot.astype(np.uint64) + np.uint64(1)) * GOLDEN_STEP
             order = (slot.astype(np.uint64) * spread ^ np.uint64(1 << 63)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(slot), pa.array(np.searchsorted(bounds, point).astype(np.int32)), pa.array(order)],
+                [pa.array(slot), pa.array(drawable[np.searchsorted(bounds, point)]), pa.array(order)],
                 ["slot", "source_at", "order"])
 
     drawn = docs.sparkSession.range(total).mapInArrow(run, "slot bigint, source_at int, order bigint")
     ranked = cut_lineage(running_total(drawn, ["source_at"], "order", F.lit(1), "rank").select("slot", "source_at", "rank"))
     got = dict(ranked.groupBy("source_at").count().collect())
     missing = [(i, rank) for i, quota in enumerate(quotas) for rank in range(got.get(i, 0), quota)]
-    limits = F.array(*map(F.lit, quotas)) if quotas else F.array(F.lit(0))
+    limits = F.array(*map(F.lit, quotas))
     spare = ranked.where(F.col("rank") >= F.get(limits, F.col("source_at")))
     moved = [(slot, *to) for slot, to in zip(sorted(row.slot for row in spare.collect()), missing)]
     return ranked.where(F.col("rank") < F.get(limits, F.col("source_at"))).union(

@@ -36,6 +36,14 @@ def test_mix_meets_the_targets(spark):
     assert mixing.mixed_words(no_documents(spark)).count() == 0
 
 
+def test_sources_without_words_leave_the_others_their_mix(spark):
+    schema = "doc_id bigint, text string, source string"
+    rows = mixing.mixed_words(spark.createDataFrame([(1, None, "a"), (2, " ", "a"), (3, "two words", "b"), (4, "", "c")], schema)).collect()
+    assert {r.doc_id: (r.size, r.taken) for r in rows} == {1: (0, 0), 2: (0, 0), 3: (2, 2), 4: (0, 0)}
+    blank = mixing.mixed_words(spark.createDataFrame([(1, None, "a"), (2, " ", "b")], schema)).collect()
+    assert {r.doc_id: (r.size, r.taken) for r in blank} == {1: (0, 0), 2: (0, 0)}
+
+
 def test_schedule_keeps_every_stretch_close_to_the_shares(spark):
     quotas = [500, 300, 199, 1]
     slots = sorted(mixing.schedule(no_documents(spark), quotas).collect())
