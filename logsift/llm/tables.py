@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsift.session import shared_root
 
@@ -21,6 +22,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir, "documents", DOCUMENTS_SCHEMA)
 
 
+def text_digest(text_col: str) -> Column:
+    """The SHA-256 of a text; null counts as empty."""
+    return F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+
+
+def row_key(text_sha256: Column, doc_id: Column) -> Column:
+    """A key that only rows equal in text and id share; a null id is an id of its own."""
+    return F.concat_ws(":", text_sha256, doc_id.cast("string"))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` written once to the checkpoint folder that all executors share.
 

@@ -25,6 +25,13 @@ def test_exact_groups_equal_those_of_the_texts(spark):
     assert set(kept.columns) == set(odd_documents(spark).columns)
 
 
+def test_repeated_rows_leave_one(spark):
+    docs = spark.createDataFrame([(1, "same"), (2, "same"), (2, "same"), (2, "other"), (None, "lone"), (None, "lone")], "doc_id bigint, text string")
+    assert sum(r.kept for r in exact_dedup.exact_duplicates(docs).collect()) == 3
+    kept = exact_dedup.drop_exact_duplicates(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == [(2, "other"), (2, "same"), (None, "lone")]
+
+
 def test_texts_with_an_ambiguous_chunk_are_compared_by_their_characters(spark):
     docs = spark.createDataFrame([(1, "same"), (2, "same"), (3, "other")], "doc_id bigint, text string")
     recipes = docs.select("doc_id", F.array(F.lit(7).cast("bigint")).alias("recipe"), F.sha2("text", 256).alias("text_sha256"))
