@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logsift.llm.exact_dedup import drop_exact_duplicates
-from logsift.llm.langid import UNDETERMINED, fit_language_code, identify_languages
+from logsift.llm.langid import drop_undetermined, fit_language_code
 from logsift.llm.mixing import repeat_to_mix
 from logsift.llm.packing import pack_documents
 from logsift.llm.simhash import drop_near_duplicates
@@ -20,10 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Where no document has a language to learn from, none is rejected.
     """
     code = fit_language_code(docs)
-    if not code.languages:
-        return docs
-    found = identify_languages(docs, code).where(F.col("lang_pred") == UNDETERMINED)
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return drop_undetermined(docs, code) if code.languages else docs
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -83,6 +83,10 @@ class LanguageCode:
         lead = 1.0 if len(order) == 1 else (losses[order[1]] - losses[order[0]]) / losses[order[1]]
         return self.languages[order[0]], float(belief[order[0]]), bool(lead < LEAST_LEAD)
 
+    def identify(self, text: str | None) -> tuple[str, float, bool]:
+        """As ``decode`` for a text; one without a letter, or any when nothing was learned, is ``und`` with score 0."""
+        return self.decode(self.answers(text)) if text and self.languages and _LETTER.search(text) else (UNDETERMINED, 0.0, False)
+
 
 def _bounded_sample(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, fit_rows: int) -> tuple[list[str], DataFrame]:
     """About ``fit_rows`` rows of each language, chosen by a hash of their id and text length."""
@@ -154,12 +158,21 @@ def identify_languages(docs: DataFrame, code: LanguageCode, id_col: str = "doc_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in row_slices(batches, "doc_id", "text"):
-            found = [code.decode(code.answers(t)) if t and code.languages and _LETTER.search(t) else (UNDETERMINED, 0.0, False)
-                     for t in texts]
-            langs, scores, unsure = zip(*found)
+            langs, scores, unsure = zip(*map(code.identify, texts))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(unsure, pa.bool_())],
                 ["doc_id", "lang_pred", "score", "ambiguous"])
 
     return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(run, "doc_id bigint, lang_pred string, score double, ambiguous boolean"))
+
+
+def drop_undetermined(docs: DataFrame, code: LanguageCode, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose language is ``und``, each judged by its own text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = [code.identify(t)[0] != UNDETERMINED for (texts,) in row_slices(iter([batch]), text_col) for t in texts]
+            yield batch.filter(pa.array(known, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

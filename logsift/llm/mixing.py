@@ -6,12 +6,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.llm.arrow import row_slices
 from logsift.llm.ordering import running_total
-from logsift.llm.tables import cut_lineage
+from logsift.llm.tables import cut_lineage, row_key, text_digest
 
 #: Weights of the sources in code-point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -24,18 +24,26 @@ LEAST_BLOCKS = 256
 GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def source_row_key(id_col: str, text_col: str, source_col: str) -> Column:
+    """A key that only rows equal in text, id and source share."""
+    named = row_key(text_digest(text_col), F.coalesce(F.col(id_col).cast("bigint").cast("string"), F.lit("-")))
+    return F.sha2(F.concat_ws(":", named, F.col(source_col).cast("string")), 256)
+
+
 def count_words(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    """``doc_id, source, size`` with the words between ASCII white space of each text."""
+    """``doc_id, source, row_key, size`` with the words between ASCII white space of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sources, texts in row_slices(batches, "doc_id", "source", "text"):
+        for ids, sources, keys, texts in row_slices(batches, "doc_id", "source", "row_key", "text"):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sources, pa.string()), pa.array([len(t.split()) for t in texts], pa.int64())],
-                ["doc_id", "source", "size"])
+                [pa.array(ids, pa.int64()), pa.array(sources, pa.string()), pa.array(keys, pa.string()),
+                 pa.array([len(t.split()) for t in texts], pa.int64())],
+                ["doc_id", "source", "row_key", "size"])
 
     return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
+                        source_row_key(id_col, text_col, source_col).alias("row_key"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-            .mapInArrow(run, "doc_id bigint, source string, size bigint"))
+            .mapInArrow(run, "doc_id bigint, source string, row_key string, size bigint"))
 
 
 def share_targets(sizes: Sequence[int], weights: Sequence[int], most_passes: int = MOST_PASSES) -> list[float]:
@@ -103,8 +111,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 weights: Sequence[int] = WEIGHTS, most_passes: int = MOST_PASSES) -> tuple[DataFrame, DataFrame]:
     """The documents with their sources' targets, and the mix that meets them.
 
-    The first table has one row per document: ``row_id, doc_id, source, size,
-    source_size, target``.  The second is the mix in order: ``slot, row_id,
+    The first table has one row per document: ``row_id, doc_id, source, row_key,
+    size, source_size, target``.  The second is the mix in order: ``slot, row_id,
     first_word, words``.  Each source's documents are shuffled by a hash of their
     id and cut into blocks of equally many words; the source's slots read them
     round and round.  A null source is a source of its own and comes last; null
@@ -137,23 +145,31 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return sized.drop("source_at", "block"), mix
 
 
+def taken_words(docs: DataFrame, **columns: str) -> DataFrame:
+    """The first table of ``mix_sources`` with ``taken``: how many words of each row the mix takes."""
+    sized, mix = mix_sources(docs, **columns)
+    taken = mix.groupBy("row_id").agg(F.sum("words").alias("taken"))
+    return sized.join(taken, "row_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+
+
 def mixed_words(docs: DataFrame, **columns: str) -> DataFrame:
     """One row per document with how many of its words the mix takes, repeats counted.
 
     Returns ``doc_id, size, source_size, target, taken``.
     """
-    sized, mix = mix_sources(docs, **columns)
-    taken = mix.groupBy("row_id").agg(F.sum("words").alias("taken"))
-    return sized.join(taken, "row_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    return taken_words(docs, **columns).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def repeat_to_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``docs`` with each document as often as the mix takes it, to the nearest whole number.
+    """``docs`` with each row as often as the mix takes it, to the nearest whole number.
 
-    Only documents at the ends of the last pass are taken in part.
+    Only documents at the ends of the last pass are taken in part.  Rows equal in
+    id, text and source each take one of their counts.
     """
-    times = mixed_words(docs, id_col=id_col, text_col=text_col, source_col=source_col).where("taken > 0").groupBy("doc_id").agg(
-        F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("__times")).where("__times > 0")
-    return (docs.join(times.withColumnRenamed("doc_id", id_col), id_col)
-            .withColumn("__times", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(*docs.columns))
+    times = (taken_words(docs, id_col=id_col, text_col=text_col, source_col=source_col).where("taken > 0")
+             .select(F.col("row_key").alias("__row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
+             .where("times > 0").groupBy("__row").agg(F.collect_list("times").alias("__times")))
+    nth = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))
+    return (docs.withColumn("__row", source_row_key(id_col, text_col, source_col)).join(times, "__row")
+            .withColumn("__nth", nth)
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.get("__times", F.col("__nth") - 1)))).select(*docs.columns))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logsift.llm.arrow import row_slices
 from logsift.llm.components import connected_components
-from logsift.llm.tables import cut_lineage
+from logsift.llm.tables import cut_lineage, row_key, text_digest
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -46,16 +46,17 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def simhash_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fp`` for every row; null text counts as empty."""
+    """``doc_id, text_sha256, fp`` for every row; null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in row_slices(batches, "doc_id", "text"):
+        for ids, digests, texts in row_slices(batches, "doc_id", "text_sha256", "text"):
             prints = [fingerprint(t, shingle_words) for t in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(prints, pa.int64())], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(digests, pa.string()), pa.array(prints, pa.int64())], ["doc_id", "text_sha256", "fp"])
 
-    return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
+    return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text_digest(text_col).alias("text_sha256"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-            .mapInArrow(run, "doc_id bigint, fp bigint"))
+            .mapInArrow(run, "doc_id bigint, text_sha256 string, fp bigint"))
 
 
 def bit_statistics(prints: DataFrame) -> tuple[int, np.ndarray]:
@@ -185,6 +186,21 @@ def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     return pairs.union(stars)
 
 
+def near_groups(docs: DataFrame, id_col: str, text_col: str, shingle_words: int,
+                max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows' fingerprints, the group ``root`` of each fingerprint, and each group's ``first`` row.
+
+    The first row is the one of the smallest id; null ids come last.
+    """
+    by_doc = cut_lineage(simhash_fingerprints(docs, id_col, text_col, shingle_words))
+    prints = cut_lineage(by_doc.groupBy("fp").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_sha256")).alias("first")))
+    groups = connected_components(near_fingerprints(prints, max_distance))
+    rooted = cut_lineage(prints.join(groups, F.col("fp") == F.col("node"), "left")
+                         .select("fp", "first", F.coalesce("root", "fp").alias("root")))
+    return by_doc, rooted.select("fp", "root"), rooted.groupBy("root").agg(F.min("first").alias("first"))
+
+
 def simhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row per document with its near-duplicate group.
@@ -195,20 +211,16 @@ def simhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     share the fingerprint zero.  Rows that repeat an id or a text fall into one
     group; an empty table gives an empty result.
     """
-    by_doc = cut_lineage(simhash_fingerprints(docs, id_col, text_col, shingle_words))
-    prints = cut_lineage(by_doc.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(near_fingerprints(prints, max_distance))
-    rooted = cut_lineage(prints.join(groups, F.col("fp") == F.col("node"), "left")
-                         .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
-    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(firsts, "root").select("fp", "component_id")
+    by_doc, rooted, firsts = near_groups(docs, id_col, text_col, shingle_words, max_distance)
+    named = rooted.join(firsts, "root").select("fp", F.col("first.doc_id").alias("component_id"))
     return by_doc.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with the document of the smallest id of each near-duplicate group."""
-    stay = (simhash_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-            .select(F.col("component_id").alias(id_col)).distinct())
-    return docs.join(stay, id_col, "left_semi")
+    """``docs`` with one row of each near-duplicate group, the one of the smallest id."""
+    _, _, firsts = near_groups(docs, id_col, text_col, shingle_words, max_distance)
+    stay = firsts.select(row_key(F.col("first.text_sha256"), F.col("first.doc_id")).alias("__row"))
+    return (docs.withColumn("__row", row_key(text_digest(text_col), F.col(id_col).cast("bigint")))
+            .join(stay, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns))

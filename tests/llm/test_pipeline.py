@@ -32,6 +32,16 @@ def test_stages_drop_only_what_they_should(spark, tmp_path, rows):
     assert kept == [set(range(22)), set(range(1, 20)) | {21}, set(range(1, 20)) | {21}]
 
 
+def test_null_and_shared_ids_lose_no_clean_document(spark, tmp_path):
+    texts = [prose(i, 300) for i in range(6)]
+    ids = [None, None, 7, 7, 8, 9]
+    rows = [*((i, t, "en", "web", 0) for i, t in zip(ids, texts)), (8, "12 34", "en", "web", 0), (9, texts[5], "en", "web", 0)]
+    docs = corpus_pipeline.read_documents(spark, write_documents(spark, tmp_path, rows))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in docs.collect()) == sorted(texts)
+
+
 def test_packed_pieces_are_whole_documents(spark, tmp_path, rows):
     packed = corpus_pipeline.run(spark, write_documents(spark, tmp_path, rows)).collect()
     assert {r.doc_id for r in packed} <= set(range(1, 20)) | {21}
