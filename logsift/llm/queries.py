@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import chat, exact_dedup, langid, mixing, packing, secret_scan, shards, simhash, topk, warc
+from logsift.llm import byte_bpe, chat, exact_dedup, langid, mixing, packing, secret_scan, shards, simhash, topk, warc
 from logsift.llm.tables import CONVERSATIONS_SCHEMA, EMBEDDINGS_SCHEMA, PAGES_SCHEMA, read_corpus, read_documents
 from logsift.session import new_run_dir
 
@@ -69,3 +71,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(read_corpus(spark, data_dir, "pages", PAGES_SCHEMA), path)
     return warc.read_archives(spark, path, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of every document, and its text as decoded from them, as digests."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.decode_ids(byte_bpe.encode_texts(read_documents(spark, data_dir), vocabulary), vocabulary)
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
