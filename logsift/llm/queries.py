@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import byte_bpe, chat, exact_dedup, langid, mixing, packing, secret_scan, shards, simhash, topk, warc
-from logsift.llm.tables import CONVERSATIONS_SCHEMA, EMBEDDINGS_SCHEMA, PAGES_SCHEMA, read_corpus, read_documents
+from logsift.llm import alignment, byte_bpe, chat, exact_dedup, langid, mixing, packing, secret_scan, shards, simhash, topk, warc
+from logsift.llm.tables import CONVERSATIONS_SCHEMA, EMBEDDINGS_SCHEMA, PAGES_SCHEMA, cut_lineage, read_corpus, read_documents
 from logsift.session import new_run_dir
 
 #: Documents whose id's CRC-32 leaves this remainder by four test the language classifiers.
@@ -79,3 +79,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = byte_bpe.decode_ids(byte_bpe.encode_texts(read_documents(spark, data_dir), vocabulary), vocabulary)
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies go together in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokens(read_documents(spark, data_dir), os.path.join(folder, "byte_bpe_50k.tiktoken"),
+                                     os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = cut_lineage(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return alignment.weigh_links(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
