@@ -12,6 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,23 +24,24 @@ from logsift.llm.tokens import load_encoding
 BATCH_CHARS = 1 << 20
 #: Distinct linked pairs, summed over documents, after which a new block begins.
 BLOCK_PAIRS = 1 << 21
-#: A pair of ids as one number: the first id times this, plus the second.
-SECOND = 1 << 32
+#: Bits of the second id in a pair of ids written as one number; the first stands above them.
+SECOND_BITS = 22
 
 
 @lru_cache(maxsize=2)
-def _load_pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes]]:
-    """A sentencepiece model and the bytes that each of its pieces stands for."""
+def _load_pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes], np.ndarray]:
+    """A sentencepiece model, the bytes that each of its pieces stands for, and their number."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    return model, [bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
-                   for i in range(model.get_piece_size())]
+    known = [bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
+             for i in range(model.get_piece_size())]
+    return model, known, np.array([len(x) for x in known])
 
 
 @lru_cache(maxsize=2)
-def _load_bytes(path: str) -> tuple[object, list[bytes]]:
-    """A byte-level encoding and the bytes of its tokens."""
+def _load_bytes(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """A byte-level encoding and how many bytes each of its tokens has."""
     encoding = load_encoding(path)
-    return encoding, [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
+    return encoding, np.array([len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)])
 
 
 def group_labels(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,18 +73,17 @@ def linked_tokens(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, n
     return at, first[at] + np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def written_ids(ids: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Each id in decimal followed by its mark (a byte), as rows of bytes filled up with zeros in front."""
-    powers = 10 ** np.arange(9, -1, -1)
-    digits = ids[:, None] // powers % 10 + ord("0")
-    digits[ids[:, None] < np.append(powers[:-1], 0)] = 0
-    return np.concatenate([digits.astype(np.uint8), marks[:, None].astype(np.uint8)], axis=1)
+@lru_cache(maxsize=2)
+def written_ids(count: int) -> np.ndarray:
+    """The ids below ``count`` in decimal, as rows of bytes with zeros in front and an empty place at the end."""
+    width = len(str(count)) + 1
+    return np.array([str(i).encode().rjust(width - 1, b"\0") + b"\1" for i in range(count)], dtype=f"S{width}").view(np.uint8).reshape(count, width)
 
 
 def align_texts(texts: list[str], a_path: str, b_path: str) -> pa.RecordBatch:
     """The columns that ``align_tokens`` returns for ``texts``, without ids."""
-    encoding, a_bytes = _load_bytes(a_path)
-    model, b_bytes = _load_pieces(b_path)
+    encoding, a_sizes = _load_bytes(a_path)
+    model, b_bytes, b_sizes = _load_pieces(b_path)
     pairs = []
     for text, b in zip(texts, model.encode(texts, num_threads=1)):
         a = encoding.encode_ordinary(" " + text) if text else []
@@ -90,26 +91,26 @@ def align_texts(texts: list[str], a_path: str, b_path: str) -> pa.RecordBatch:
         pairs.append((a, b) if text and whole == (" " + text).encode() else ([], []))
     n_a, n_b = (np.array([len(pair[side]) for pair in pairs]) for side in (0, 1))
     a, b = (np.array([i for pair in pairs for i in pair[side]], dtype=np.int64) for side in (0, 1))
-    a_ends, b_ends = (np.cumsum(np.array([len(x) for x in known])[ids]) for known, ids in ((a_bytes, a), (b_bytes, b)))
+    a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
     doc_of_a, doc_of_b = np.repeat(np.arange(len(texts)), n_a), np.repeat(np.arange(len(texts)), n_b)
     groups_a, groups_b = group_labels(a_ends, b_ends) if len(a) else (a, b)
 
     # Groups are written in order, in each the ids of a before those of b.
-    order = np.lexsort((np.repeat([0, 1], [len(a), len(b)]), np.append(groups_a, groups_b)))
+    order = np.argsort(np.append(2 * groups_a, 2 * groups_b + 1), kind="stable")
     group, is_b = np.append(groups_a, groups_b)[order], order >= len(a)
     doc = np.append(doc_of_a, doc_of_b)[order]
     ends_group, ends_side = np.append(group[1:] != group[:-1], True), np.append(is_b[1:] != is_b[:-1], True)
     ends_doc = np.append(doc[1:] != doc[:-1], True)
     marks = np.where(ends_doc, 0, np.where(ends_group, ord(";"), np.where(ends_side, ord("|"), ord(","))))[:len(order)]
-    written = written_ids(np.append(a, b)[order], marks)
+    written = written_ids(max(len(a_sizes), len(b_sizes)))[np.append(a, b)[order]]
+    written[:, -1] = marks
     sizes = np.bincount(doc, weights=(written != 0).sum(axis=1), minlength=len(texts)).astype(np.int64)
     text_ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
 
     at_a, at_b = linked_tokens(a_ends, b_ends) if len(a) else (a, b)
-    link = a[at_a] * SECOND + b[at_b]
-    by_doc = np.lexsort((link, doc_of_a[at_a]))
-    link, link_doc = link[by_doc], doc_of_a[at_a][by_doc]
-    starts = np.flatnonzero(np.append(True, (link[1:] != link[:-1]) | (link_doc[1:] != link_doc[:-1]))[:len(link)])
+    found = np.sort(doc_of_a[at_a] << 2 * SECOND_BITS | a[at_a] << SECOND_BITS | b[at_b])
+    link, link_doc = found & (1 << 2 * SECOND_BITS) - 1, found >> 2 * SECOND_BITS
+    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
     pair_ends = np.append(0, np.cumsum(np.bincount(link_doc[starts], minlength=len(texts)))).astype(np.int32)
     return pa.RecordBatch.from_arrays([
         pa.array(n_a), pa.array(n_b), pa.array(np.bincount(doc[ends_group[:len(doc)]], minlength=len(texts))),
@@ -127,7 +128,7 @@ def align_tokens(docs: DataFrame, a_vocabulary: str, b_model: str, id_col: str =
     ``b_model`` a sentencepiece model that adds the space itself.  Returns ``doc_id,
     n_a, n_b, n_groups, n_links, groups, pairs, times, block``.  ``groups`` lists
     ids as ``a1,a2|b1;a3|b2,b3``.  ``pairs`` holds the distinct pairs of ids that
-    share a byte (the first times 2^32, plus the second), ``times`` how often each
+    share a byte (the first above the 22 bits of the second), ``times`` how often each
     does.  Rows of a ``block`` are counted together.
 
     Null and empty texts, and those that a tokenizer changes, have no tokens.
@@ -196,7 +197,7 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     """
     in_block = count_pairs(aligned)
     counts = in_block.groupBy("pair").agg(F.sum("docs").alias("count"))
-    first = F.shiftright("pair", 32).alias("first")
+    first = F.shiftright("pair", SECOND_BITS).alias("first")
     counts = cut_lineage(counts)
     highest = counts.groupBy(first).agg(F.max("count").alias("highest"))
     rated = counts.withColumn("first", first).join(highest, "first").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))

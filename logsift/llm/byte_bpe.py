@@ -138,7 +138,7 @@ class ByteBpe:
         pieces = self.split(text)
         if len(self.kept) > KEPT_PIECES:
             self.kept = {}
-        new = [piece for piece in set(pieces) if piece not in self.kept]
+        new = list(set(pieces).difference(self.kept))
         for start in range(0, len(new), MERGED_PIECES):
             self.merge(new[start:start + MERGED_PIECES])
         return np.frombuffer(b"".join(map(self.kept.__getitem__, pieces)), dtype="<i4")
