@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from logsift.functions.columns import utc_date
 from logsift.operators.ingest import (
     add_time_parts,
     drop_malformed_lines,
@@ -17,6 +18,17 @@ from logsift.sources.tables import read_access_lines
 from logsift.sources.text import read_log_text
 
 
+def write_by_day(requests: DataFrame, path: str, mode: str = "errorifexists", **options: str) -> None:
+    """Writes requests into a folder for each UTC day of ``timestamp``, unknown times in one of their own.
+
+    Rows are first brought together by day, so a day is a few files however many
+    tasks read the log.  Adaptive execution cuts large days into parts of the
+    advisory size and so no task gets a whole busy day.
+    """
+    (requests.withColumn("day", utc_date("timestamp")).hint("rebalance", "day")
+     .write.mode(mode).options(**options).partitionBy("day").parquet(path))
+
+
 def load_requests(spark: SparkSession, data_dir: str, with_server: bool = False,
                   with_arrival: bool = False, keep_missing_size: bool = False) -> DataFrame:
     """The request table of ``data_dir``'s access lines, optionally with server tag and earliest arrival."""

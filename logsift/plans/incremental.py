@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from logsift.functions.columns import clean_text, floor_to_seconds, is_error, utc_date
 from logsift.operators.ingest import REQUEST_COLUMNS, ingest_requests
 from logsift.plans import state
+from logsift.plans.common import write_by_day
+from logsift.plans.line_index import line_bitmaps, new_lines, read_index
 from logsift.sources.tables import read_access_lines
 
 @dataclass
@@ -83,9 +85,9 @@ def stage_run(spark: SparkSession, data_dir: str, state_dir: str, until: int | N
 
     ``until`` caps arrival time in epoch microseconds (default: the latest
     arrival when the run starts; arrival cut-offs are kept as integers so they
-    never depend on a time zone).  Every run also stores the keys of all logged
-    lines it saw, matched or not, and skips those that committed runs saw: a
-    line counts by its first delivery, even if only a later one parses.
+    never depend on a time zone).  Every run also adds all logged lines it saw,
+    matched or not, to the index of lines, and skips those that committed runs saw:
+    a line counts by its first delivery, even if only a later one parses.
     """
     last = state.last_commit(spark, state_dir)
     run = (last["run"] + 1) if last else 1
@@ -99,15 +101,10 @@ def stage_run(spark: SparkSession, data_dir: str, state_dir: str, until: int | N
         window = window & (F.col("ingested_at") > _ts(since))
     extra = ["server"] if with_server else []
     batch = ingest_requests(raw.where(window), extra=extra)
-    lines = raw.where(window).select("file_path", "line_no").distinct()
     if last is not None:
-        seen = (spark.read.schema("file_path string, line_no bigint, run int").parquet(f"{state_dir}/lines")
-                .where(F.col("run") <= last["run"]).select("file_path", "line_no"))
-        batch = batch.join(seen, ["file_path", "line_no"], "left_anti")
-        lines = lines.join(seen, ["file_path", "line_no"], "left_anti")
-    lines.write.mode("overwrite").parquet(f"{state_dir}/lines/run={run}")
-    (batch.withColumn("day", utc_date("timestamp"))
-     .write.mode("overwrite").partitionBy("day").parquet(f"{state_dir}/requests/run={run}"))
+        batch = new_lines(batch, read_index(spark, f"{state_dir}/lines", "run int").where(F.col("run") <= last["run"]))
+    line_bitmaps(raw.where(window)).write.mode("overwrite").parquet(f"{state_dir}/lines/run={run}")
+    write_by_day(batch, f"{state_dir}/requests/run={run}", mode="overwrite")
     return StagedRun(state_dir, run, since, until)
 
 

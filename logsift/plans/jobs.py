@@ -31,7 +31,7 @@ from logsift.operators.ingest import (
     parse_log_timestamp,
 )
 from logsift.plans import state
-from logsift.plans.common import ingest_text_lines, load_requests
+from logsift.plans.common import ingest_text_lines, load_requests, write_by_day
 from logsift.session import new_run_dir, stored_once
 from logsift.sources.tables import (
     read_access_lines,
@@ -46,8 +46,7 @@ from logsift.sources.text import read_log_text, write_log_lines
 
 def write_request_table(requests: DataFrame, table_dir: str, mode: str = "errorifexists") -> None:
     """Store requests partitioned by UTC date of ``timestamp`` (NULL times in the default partition)."""
-    (requests.withColumn("day", utc_date("timestamp"))
-     .write.mode(mode).partitionBy("day").parquet(table_dir))
+    write_by_day(requests, table_dir, mode)
 
 
 #: A stored request table; ``day`` is the partition column.
@@ -102,7 +101,7 @@ def ingest_with_quarantine_to(spark: SparkSession, data_dir: str, out_dir: str)
         F.when(~kept, F.col("_rejected_text")).alias("value"),
         F.when(~kept, F.when(F.col("_null_line"), "null_line").otherwise("no_match")).alias("reason"),
         F.when(~kept, F.col("ingested_at")).alias("ingested_at"))
-    out.write.partitionBy("outcome", "day").parquet(out_dir)
+    out.hint("rebalance", "outcome", "day").write.partitionBy("outcome", "day").parquet(out_dir)
     counts = dict(_read_outcomes(spark, out_dir).groupBy("outcome").count().collect())
     report = {"requests": f"{out_dir}/outcome=request", "quarantine": f"{out_dir}/outcome=quarantine",
               "kept": counts.get("request", 0), "quarantined": counts.get("quarantine", 0)}
@@ -274,9 +273,7 @@ def backfill_request_dates_to(spark: SparkSession, data_dir: str, table_dir: str
     """
     lo, hi = F.to_date(F.lit(first)), F.to_date(F.lit(last))
     fresh = load_requests(spark, data_dir).where(utc_date("timestamp").between(lo, hi))
-    (fresh.withColumn("day", utc_date("timestamp"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table_dir))
+    write_by_day(fresh, table_dir, "overwrite", partitionOverwriteMode="dynamic")
     stored = read_request_days(spark, table_dir).where(F.col("day").between(lo, hi))
     gone = stored.select("day").distinct().join(fresh.select(utc_date("timestamp").alias("day")), "day", "left_anti")
     for row in gone.collect():
@@ -424,31 +421,31 @@ def write_synthetic_logs_to(spark: SparkSession, runs: DataFrame, profiles: Data
                             replace: bool = False) -> DataFrame:
     """Validate, generate, render and write each valid run into its own folder ``out_dir/run_id=<id>``.
 
-    Each run is written by its own distributed job straight from the generator
-    (no sort, no shuffle of rows), and commits atomically.  A run whose folder
-    already exists fails unless ``replace`` is set, in which case that folder
-    is replaced.  Returns one row per run with its state, reason, lines
-    written and attack rows.
+    All runs are written by one distributed job straight from the generator, without
+    a shuffle of lines.  A run whose folder exists is left as it is and
+    fails, unless ``replace`` is set; the others are written all the same.  Returns
+    one row per run with its state ('written', 'rejected' by validation or
+    'failed'), reason, lines written and attack rows.
     """
     checked = Y.validate_synth_runs(runs, profiles).select("run_id", "num_requests", "attack_profile",
                                                            "valid", "reason")
-    valid_ids = [r["run_id"] for r in checked.where("valid").select("run_id").orderBy("run_id").collect()]
-    existing = [i for i in valid_ids if state.exists(spark, f"{out_dir}/run_id={i}")]
-    if existing and not replace:
-        raise FileExistsError(f"synthetic log folders exist for runs {existing}; pass replace=True")
-    for run_id in valid_ids:
-        one = runs.where(F.col("run_id") == run_id)
-        write_log_lines(Y.format_log_lines(synthetic_rows(spark, one, profiles)), f"{out_dir}/run_id={run_id}",
-                        mode="overwrite" if replace else "errorifexists")
-    attacks = (synthetic_rows(spark, runs, profiles)
-               .groupBy("run_id").agg(F.count_if("is_attack").alias("attack_rows")))
+    valid_ids = [r["run_id"] for r in checked.where("valid").select("run_id").collect()]
+    existing = [] if replace else [i for i in valid_ids if state.exists(spark, f"{out_dir}/run_id={i}")]
+    taken = F.col("run_id").isin(existing)
+    rows = synthetic_rows(spark, runs.where(~taken), profiles)
+    # Counting draws only whether a row is an attack, and generates no other field.
+    attacks = stored_once(rows.groupBy("run_id").agg(F.count_if("is_attack").alias("attack_rows")))
+    (Y.format_log_lines(rows).select("run_id", "value")
+     .write.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").text(out_dir))
+    for run_id in set(valid_ids) - set(existing) - {r["run_id"] for r in attacks.select("run_id").collect()}:
+        write_log_lines(spark.createDataFrame([], "value string"), f"{out_dir}/run_id={run_id}", "overwrite" if replace else "errorifexists")
+    written = F.col("valid") & ~taken
     return (checked.join(attacks, "run_id", "left")
             .select("run_id",
-                    F.when(F.col("valid"), "written").otherwise("rejected").alias("state"),
-                    "reason",
-                    F.when(F.col("valid"), F.col("num_requests")).otherwise(F.lit(0)).cast("bigint")
-                    .alias("lines_written"),
-                    F.when(F.col("valid"), F.coalesce("attack_rows", F.lit(0))).cast("bigint").alias("attack_rows")))
+                    F.when(written, "written").when(taken, "failed").otherwise("rejected").alias("state"),
+                    F.when(taken, "folder_exists").otherwise(F.col("reason")).alias("reason"),
+                    F.when(written, F.col("num_requests")).otherwise(F.lit(0)).cast("bigint").alias("lines_written"),
+                    F.when(written, F.coalesce("attack_rows", F.lit(0))).cast("bigint").alias("attack_rows")))
 
 
 def write_synthetic_logs(spark: SparkSession, data_dir: str) -> DataFrame:

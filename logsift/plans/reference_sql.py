@@ -677,3 +677,13 @@ SELECT kind, first AS incident_start, past AS incident_end, requests, errors, a.
        b.v AS top_url, b.n AS top_url_count, c.v AS top_status, c.n AS top_status_count, d.v AS top_ip, d.n AS top_ip_count
 FROM tops
 """
+
+#: Arrivals by date: stored rows, lines that no earlier date brought, and the rest.
+SEEN_LINES_SQL = """
+WITH arrivals AS (SELECT file_path, line_no, CAST(ingested_at AS DATE) AS day FROM access_lines),
+     firsts AS (SELECT min(day) AS day FROM arrivals GROUP BY file_path, line_no),
+     fresh AS (SELECT day, count(*) AS n FROM firsts GROUP BY day),
+     delivered AS (SELECT day, count(*) AS n FROM arrivals GROUP BY day)
+SELECT d.day AS arrival_date, d.n AS delivered_rows, coalesce(f.n, 0) AS new_lines, d.n - coalesce(f.n, 0) AS repeated_rows
+FROM delivered d LEFT JOIN fresh f ON d.day = f.day
+"""

@@ -10,12 +10,15 @@ from logsift.operators import extended as X
 from logsift.operators import incidents as IN
 from logsift.operators import ingest as I
 from logsift.operators import labels as L
+from logsift.operators import networks as NE
 from logsift.operators import quality as Q
+from logsift.operators import routes as RO
 from logsift.operators import sessions as SE
 from logsift.operators import sketches as SK
 from logsift.operators import synth as Y
 from logsift.operators import timeseries as TS
 from logsift.operators import traffic as T
+from logsift.operators import windows as WI
 from logsift.plans.common import load_extended_requests, load_requests
 from logsift.sources.tables import (
     read_access_lines,
@@ -90,6 +93,14 @@ def top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.top_paths(load_requests(spark, data_dir))
 
 
+def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RO.top_routes(load_requests(spark, data_dir))
+
+
+def heavy_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return NE.heavy_networks(load_requests(spark, data_dir))
+
+
 def bytes_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.bytes_per_url(load_requests(spark, data_dir))
 
@@ -188,6 +199,10 @@ def ewma_traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.ewma_traffic_alerts(load_requests(spark, data_dir))
 
 
+def attack_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return WI.attack_windows(load_requests(spark, data_dir))
+
+
 # Sessions and clients ------------------------------------------------------------
 
 def ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

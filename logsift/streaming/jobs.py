@@ -31,6 +31,7 @@ from logsift.operators.ingest import (
     parse_log_timestamp,
 )
 from logsift.operators.timeseries import BUCKET_SECONDS, SURGE_REQUESTS, SURGE_RISE, gap_filled, surge_flags
+from logsift.plans.line_index import line_bitmaps, new_lines, read_index
 from logsift.sources.tables import ACCESS_LINES_SCHEMA
 from logsift.streaming.sinks import latest_versions, versioned_writer
 
@@ -52,25 +53,25 @@ def read_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
 def first_deliveries(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
     """The parsed lines of a micro-batch that no earlier one has seen, each from its earliest delivery.
 
-    The caller stores their keys in ``seen_dir`` under this batch's id.
+    The caller adds them to the index in ``seen_dir`` under this batch's id.
     """
     lines = earliest_delivery(extract_log_fields(batch), FIELDS)
     if not batch_id:
         return lines
-    seen = batch.sparkSession.read.schema("file_path string, line_no bigint, batch_id bigint").parquet(seen_dir)
-    return lines.join(seen.where(F.col("batch_id") < batch_id), ["file_path", "line_no"], "left_anti")
+    index = read_index(batch.sparkSession, seen_dir, "batch_id bigint").where(F.col("batch_id") < batch_id)
+    return new_lines(lines, index)
 
 
 def _each_new_batch(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None,
                     write: Callable[[DataFrame, int], None]) -> StreamingQuery:
-    """Hands every micro-batch's first deliveries to ``write`` and remembers their keys.
+    """Hands every micro-batch's first deliveries to ``write`` and adds them to the index of lines.
 
     A batch repeated after a stop replaces what its first attempt wrote.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         new = first_deliveries(batch, batch_id, f"{sink}/seen").persist()
         write(new, batch_id)
-        new.select("file_path", "line_no").write.mode("overwrite").parquet(f"{sink}/seen/batch_id={batch_id}")
+        line_bitmaps(new).write.mode("overwrite").parquet(f"{sink}/seen/batch_id={batch_id}")
         new.unpersist()
 
     return (lines.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))

@@ -1,9 +1,8 @@
-"""Replays access_lines as files landing over time, and the streaming queries' (spark, sf_dir) functions.
+"""Replays a stored table of lines through the stream jobs, as if its files were landing now.
 
-The stream jobs read a folder where a shipper lands Parquet files.  The test
-tables have no such folder, so the replay lands access_lines in slices by arrival
-time.  After each slice the query starts from its checkpoint, processes what has
-landed and stops, which exercises restart.
+Lines land in slices by arrival time.  After each slice the query starts from its
+checkpoint, processes what has landed and stops, so a replay also shows that a job
+survives restarts.
 """
 
 from __future__ import annotations
@@ -70,5 +69,3 @@ def stream_error_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = replay(spark, data_dir, "stream_sessions", SJ.start_sessions)
     return SJ.read_sessions(spark, sink)
-
-

@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 
 from logsift.plans import jobs as J
+from logsift.plans import line_index as X
 from logsift.plans import reference_sql as R
 from logsift.plans import summaries as S
 from tests.conftest import duck_for
 from tests.helpers import as_bag
 
 PAIRS = [
+    (X.seen_line_index, R.SEEN_LINES_SQL),
     (S.extract_log_fields, R.EXTRACTED_FIELDS_SQL),
     (S.drop_malformed_lines, R.MATCHED_FIELDS_SQL),
     (S.parse_log_timestamp, R.MATCHED_WITH_TIME_SQL),

@@ -17,7 +17,7 @@ from logsift.plans import state
 def write_log(spark, folder, rows, source):
     """A data folder whose log holds ``rows`` of (value, file, line number, arrival) and no other changes."""
     for name in ("servers", "ip_labels", "traffic_profiles", "synth_runs"):
-        shutil.copy(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+        shutil.copyfile(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
     (spark.createDataFrame(rows, "value string, file_path string, line_no bigint, ingested_at timestamp")
      .select("value", F.lit("web-1").alias("server"), "file_path", "line_no", "ingested_at")
      .write.mode("overwrite").parquet(f"{folder}/access_lines.parquet"))

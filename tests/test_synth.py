@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from logsift.operators import synth as Y
@@ -129,7 +128,7 @@ def test_formatted_lines_parse_back_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_write_refuses_existing_folders_unless_replacing(spark, scratch_dir):
+def test_a_run_whose_folder_exists_fails_alone_unless_replacing(spark, scratch_dir):
     runs = _runs(spark, [(1, "web", None, 500, START, 60, None, None, None, None, 1),
                          (2, "web", "attack", 800, START, 600, 1.0, 0, 600, 2, 2),
                          (3, "nope", None, 5, START, 60, None, None, None, None, 1)])
@@ -141,7 +140,10 @@ def test_write_refuses_existing_folders_unless_replacing(spark, scratch_dir):
     back = spark.read.text(f"{out}/run_id=1")
     expected = Y.format_log_lines(Y.generate_normal_traffic(spark, runs, _profiles(spark))).where("run_id = 1")
     assert back.exceptAll(expected.select("value")).count() == 0 and back.count() == 500
-    with pytest.raises(FileExistsError):
-        J.write_synthetic_logs_to(spark, runs, _profiles(spark), out)
+    more = runs.union(_runs(spark, [(4, "web", None, 40, START, 60, None, None, None, None, 1), (5, "web", None, 0, START, 60, None, None, None, None, 1)]))
+    report = {r["run_id"]: tuple(r)[1:] for r in J.write_synthetic_logs_to(spark, more, _profiles(spark), out).collect()}
+    assert report == {1: ("failed", "folder_exists", 0, None), 2: ("failed", "folder_exists", 0, None), 3: ("rejected", "unknown_profile", 0, None),
+                      4: ("written", None, 40, 0), 5: ("written", None, 0, 0)}
+    assert [spark.read.text(f"{out}/run_id={i}").count() for i in (1, 4, 5)] == [500, 40, 0]
     J.write_synthetic_logs_to(spark, runs, _profiles(spark), out, replace=True)
     assert spark.read.text(f"{out}/run_id=1").count() == 500
