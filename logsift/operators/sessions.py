@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.columns import epoch_seconds, is_error
+from logsift.functions.columns import epoch_seconds, is_error, url_path
+from logsift.operators.routes import MAX_VALUES, fold_routes
 from logsift.session import stored_once
 
 SESSION_GAP_SECONDS = 1800
@@ -83,6 +84,41 @@ def ip_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFram
                     (F.col("session_end") - F.col("session_start")).alias("duration_seconds")))
 
 
+def unlikely_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS, max_values: int = MAX_VALUES) -> DataFrame:
+    """How likely each session's way through the site is: ``ip, session_start, requests, mean_log_probability``.
+
+    A step leads from one request's route to the next one's.  Over all sessions, its
+    probability is that of a Markov chain in which every step was seen once more than
+    it was.  Sessions of one request have no step and are left out; the lowest means are the most unusual.
+
+    Requests are ordered within each second, and seconds within each client's day.
+    Steps are counted by session before they meet their probabilities.
+    """
+    timed = stored_once(_timed(requests).select("ip", "sec", "file_path", "line_no", url_path("url").alias("path")))
+    routes = stored_once(fold_routes(requests.select(url_path("url").alias("path")), max_values))
+    total_routes = routes.agg(F.count_distinct("route")).first()[0]
+    in_second = Window.partitionBy("ip", "sec").orderBy("file_path", "line_no")
+    whole = in_second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = timed.join(routes, "path").select(
+        "ip", "sec", "route", F.lag("route").over(in_second).alias("from_route"), F.row_number().over(in_second).alias("nth"),
+        F.first("route").over(whole).alias("first_route"), F.last("route").over(whole).alias("last_route"), F.count(F.lit(1)).over(whole).alias("n"))
+    starts = stored_once(session_starts(marked.where("nth = 1").select("ip", "sec", "first_route", "last_route", "n"), gap))
+    in_day = Window.partitionBy("ip", "_day").orderBy("sec")
+    across = (_by_day(starts, gap).withColumn("from_route", F.when(F.col("sec") - F.lag("sec").over(in_day) <= gap, F.lag("last_route").over(in_day)))
+              .where(~F.col("_context") & F.col("from_route").isNotNull())
+              .select("ip", "session_start", "from_route", F.col("first_route").alias("to_route")))
+    inside = (marked.where("from_route is not null").join(starts.select("ip", "sec", "session_start"), ["ip", "sec"])
+              .select("ip", "session_start", "from_route", F.col("route").alias("to_route")))
+    steps = stored_once(inside.union(across).groupBy("ip", "session_start", "from_route", "to_route").agg(F.count(F.lit(1)).alias("steps")))
+    pairs = steps.groupBy("from_route", "to_route").agg(F.sum("steps").alias("seen"))
+    origins = pairs.groupBy("from_route").agg(F.sum("seen").alias("left"))
+    chances = pairs.join(origins, "from_route").select("from_route", "to_route", F.ln((F.col("seen") + 1) / (F.col("left") + total_routes)).alias("log_chance"))
+    scored = (steps.join(chances, ["from_route", "to_route"]).groupBy("ip", "session_start")
+              .agg((F.sum(F.col("steps") * F.col("log_chance")) / F.sum("steps")).alias("mean_log_probability")))
+    sizes = starts.groupBy("ip", "session_start").agg(F.sum("n").alias("requests"))
+    return scored.join(sizes, ["ip", "session_start"]).select("ip", F.timestamp_seconds("session_start").alias("session_start"), "requests", "mean_log_probability")
+
+
 def url_transitions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Counts of consecutive URL pairs by the same client within a session, and how many clients made them.
 

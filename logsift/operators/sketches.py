@@ -95,3 +95,28 @@ def sample_log_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -
     h = F.xxhash64(F.lit(seed), "file_path", "line_no")
     u = F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
     return lines.where(u < fraction).select("file_path", "line_no", "value", "ingested_at")
+
+
+def hourly_ip_sketches(requests: DataFrame) -> DataFrame:
+    """``hour_start, ips``: a sketch of each UTC hour's client addresses, of bounded size."""
+    return (requests.where(F.col("timestamp").isNotNull()).groupBy(floor_to_seconds("timestamp", 3600).alias("hour_start"))
+            .agg(F.hll_sketch_agg("ip", HLL_LG_K).alias("ips")))
+
+
+def rolling_distinct(sketches: DataFrame, days: int, name: str) -> DataFrame:
+    """``hour_start, name``: distinct clients of the ``days`` times 24 hours that end with each stored hour.
+
+    A range holds the rest of its first day, whole days and the beginning of its
+    last.  Hours go into the ranges that end on their own day, and into those that
+    cut their day; the days between go in as one sketch each.
+    """
+    hour, day = 3600, 86_400
+    at = sketches.select(F.unix_seconds("hour_start").alias("at"), "ips").withColumn("day", F.floor(F.col("at") / day) * day)
+    own = F.sequence(F.col("at"), F.col("day") + day - hour, F.lit(hour).cast("bigint"))
+    cut = F.when(F.col("at") > F.col("day"), F.sequence(F.col("day") + days * day, F.col("at") + days * day - hour, F.lit(hour).cast("bigint")))
+    parts = at.select("ips", F.explode(F.concat(own, F.coalesce(cut, F.array().cast("array<bigint>")))).alias("end"))
+    if days > 1:
+        whole = at.groupBy("day").agg(F.hll_union_agg("ips").alias("ips"))
+        parts = parts.union(whole.select("ips", F.explode(F.sequence(F.col("day") + day, F.col("day") + days * day - hour, F.lit(hour).cast("bigint")))))
+    return (parts.join(at.select(F.col("at").alias("end")), "end", "left_semi").groupBy("end")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("ips")).alias(name)).select(F.timestamp_seconds("end").alias("hour_start"), name))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsift.functions.columns import utc_date
 from logsift.operators.ingest import (
+    REQUEST_COLUMNS,
     add_time_parts,
     drop_malformed_lines,
     extract_log_fields,
@@ -15,7 +17,7 @@ from logsift.operators.ingest import (
     parse_log_timestamp,
 )
 from logsift.sources.tables import read_access_lines
-from logsift.sources.text import read_log_text
+from logsift.sources.text import number_lines, read_log_text, read_placed_lines
 
 
 def write_by_day(requests: DataFrame, path: str, mode: str = "errorifexists", **options: str) -> None:
@@ -58,3 +60,19 @@ def load_access_log(spark: SparkSession, paths: str | list[str], persist: bool =
     """
     requests = ingest_text_lines(read_log_text(spark, paths), keep_missing_size)
     return requests.persist(StorageLevel.MEMORY_AND_DISK) if persist else requests
+
+
+def load_numbered_log(spark: SparkSession, paths: str | list[str], base_path: str | None = None, keep_missing_size: bool = False) -> DataFrame:
+    """The request table of text log files, with each request's file and line number.
+
+    Every line of a file has its number, whether or not it is a request, so files
+    that are read again, or named twice, give the same requests.  ``file_path`` is
+    the file's location, or the value of a folder ``file_path=...`` below ``base_path``.
+    Lines are parsed before they meet their file's counts, so no text is shuffled.
+    """
+    lines = read_placed_lines(spark, paths, base_path)
+    fields = extract_log_fields(lines, keep_missing_size=keep_missing_size).transform(drop_malformed_lines)
+    if "file_path" not in fields.columns:
+        fields = fields.withColumn("file_path", F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B"))))
+    return (number_lines(fields, lines).transform(parse_log_timestamp).transform(add_time_parts)
+            .withColumn("file_path", F.col("file_path").cast("string")).select(*REQUEST_COLUMNS))

@@ -13,11 +13,12 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.columns import utc_date
+from logsift.functions.columns import clean_text, utc_date
 from logsift.operators import anomalies as A
 from logsift.operators import features as FT
 from logsift.operators import labels as L
 from logsift.operators import privacy as P
+from logsift.operators import sketches as SK
 from logsift.operators import synth as Y
 from logsift.operators import traffic as T
 from logsift.operators.ingest import (
@@ -376,6 +377,62 @@ def ip_flag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_history(spark, state_dir)
 
 
+# Summaries and copies for later questions ----------------------------------------
+
+
+def store_ip_sketches(requests: DataFrame, out_dir: str) -> DataFrame:
+    """Stores one sketch of client addresses per hour; answers about any range need nothing else."""
+    SK.hourly_ip_sketches(requests).write.parquet(out_dir)
+    return requests.sparkSession.read.schema("hour_start timestamp, ips binary").parquet(out_dir)
+
+
+def sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct clients of the day and of the week that end with each hour, from stored hourly sketches."""
+    sketches = store_ip_sketches(load_requests(spark, data_dir), new_run_dir(spark, "sketch_rollup"))
+    return (SK.rolling_distinct(sketches, 1, "approx_ips_24h").join(SK.rolling_distinct(sketches, 7, "approx_ips_7d"), "hour_start")
+            .select("hour_start", "approx_ips_24h", "approx_ips_7d"))
+
+
+#: Addresses that a lookup hands to the file scan one by one, as many as Spark tests against Bloom filters.
+LISTED_ADDRESSES = 10
+
+
+#: Rows of a page, the least that a lookup reads.
+PAGE_ROWS = 1024
+
+
+def store_lookup_copy(requests: DataFrame, out_dir: str) -> None:
+    """Stores requests sorted by client address, so that a client's are found without a full read.
+
+    Bloom filters rule out row groups without the client, and small pages with known
+    bounds all rows but its own.  Ranges are cut by address and line, so a busy
+    client takes several files.
+    """
+    order = ["client", "file_path", "line_no"]
+    (requests.withColumn("client", clean_text("ip")).repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.options(**{"parquet.bloom.filter.enabled#client": "true", "parquet.page.row.count.limit": PAGE_ROWS}).parquet(out_dir))
+
+
+def look_up_clients(spark: SparkSession, copy_dir: str, addresses: DataFrame) -> DataFrame:
+    """All requests of the listed clients (column ``ip``), from a copy made by ``store_lookup_copy``.
+
+    Addresses are compared trimmed and in lower case.  A few are sought by the scan
+    itself, which passes over files, row groups and pages that can't hold them; a longer list is joined.
+    """
+    copy = spark.read.schema(f"{REQUEST_TABLE_SCHEMA.removesuffix(', day date')}, client string").parquet(copy_dir)
+    listed = addresses.select(clean_text("ip").alias("client")).where("client is not null").distinct()
+    few = [r.client for r in listed.limit(LISTED_ADDRESSES + 1).collect()]
+    found = copy.where(F.col("client").isin(few)) if len(few) <= LISTED_ADDRESSES else copy.join(listed, "client", "left_semi")
+    return found.select(*REQUEST_COLUMNS)
+
+
+def client_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that clients with the verdict 'malicious' requested."""
+    copy_dir = new_run_dir(spark, "client_lookup")
+    store_lookup_copy(load_requests(spark, data_dir), copy_dir)
+    return look_up_clients(spark, copy_dir, L.latest_ip_labels(read_ip_labels(spark, data_dir)).where("verdict = 'malicious'"))
+
+
 # Models ------------------------------------------------------------------------
 
 

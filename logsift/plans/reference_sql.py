@@ -687,3 +687,9 @@ WITH arrivals AS (SELECT file_path, line_no, CAST(ingested_at AS DATE) AS day FR
 SELECT d.day AS arrival_date, d.n AS delivered_rows, coalesce(f.n, 0) AS new_lines, d.n - coalesce(f.n, 0) AS repeated_rows
 FROM delivered d LEFT JOIN fresh f ON d.day = f.day
 """
+
+#: All requests of clients whose current verdict is malicious.
+MALICIOUS_REQUESTS_SQL = REQUESTS_CTE + "," + _LABELS_CTE.replace("WITH", "", 1) + """
+SELECT file_path, line_no, ip, timestamp_str, method, url, status, bytes, timestamp, hour, minute
+FROM requests WHERE lower(trim(ip)) IN (SELECT ip FROM latest WHERE verdict = 'malicious')
+"""

@@ -209,6 +209,10 @@ def ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return SE.ip_sessions(load_requests(spark, data_dir))
 
 
+def unlikely_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SE.unlikely_sessions(load_requests(spark, data_dir))
+
+
 def url_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return SE.url_transitions(load_requests(spark, data_dir))
 

@@ -14,7 +14,7 @@ from logsift.sources.tables import (
     read_traffic_profiles,
     table_path,
 )
-from logsift.sources.text import read_log_text, write_log_lines
+from logsift.sources.text import number_lines, read_log_text, read_placed_lines, write_log_lines
 
 __all__ = [
     "ACCESS_LINES_SCHEMA",
@@ -22,9 +22,11 @@ __all__ = [
     "SERVERS_SCHEMA",
     "SYNTH_RUNS_SCHEMA",
     "TRAFFIC_PROFILES_SCHEMA",
+    "number_lines",
     "read_access_lines",
     "read_ip_labels",
     "read_log_text",
+    "read_placed_lines",
     "read_servers",
     "read_synth_runs",
     "read_table",

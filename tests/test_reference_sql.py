@@ -13,6 +13,7 @@ from tests.helpers import as_bag
 
 PAIRS = [
     (X.seen_line_index, R.SEEN_LINES_SQL),
+    (J.client_lookup, R.MALICIOUS_REQUESTS_SQL),
     (S.extract_log_fields, R.EXTRACTED_FIELDS_SQL),
     (S.drop_malformed_lines, R.MATCHED_FIELDS_SQL),
     (S.parse_log_timestamp, R.MATCHED_WITH_TIME_SQL),
