@@ -41,14 +41,16 @@ class CharacterClass:
 
 
 SHORT_WINDOW = 20
+#: Characters of a part in which a string is looked at.
+PART = 128
 _DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 _UPPER = _LOWER.upper()
 #: About 1 in 100 random strings as long as the window stays below its threshold, or
-#: fewer.  Strings of letters in one case are taken for words.
+#: fewer.  Strings of letters in one case, and those without a digit beside a letter, are taken for words.
 CLASSES = (
     CharacterClass("upper_hex", _DIGITS + "ABCDEF", r"[0-9A-F]{20,}", 32, 3.3, 2.84, r"^.{32}|^(?=.*[0-9]).*[A-F]"),
     CharacterClass("base64", _DIGITS + _LOWER + _UPPER + "+/_-", r"[A-Za-z0-9+/_-]{20,}", 32, 4.2, 3.58,
-                   r"^.{32}|^(?=.*[a-z])(?=.*[A-Z]).*(?:[A-Za-z][0-9]|[0-9][A-Za-z])"),
+                   r"^(?=.*[a-z])(?=.*[A-Z]).*(?:[A-Za-z][0-9]|[0-9][A-Za-z])"),
     CharacterClass("mixed_hex", _DIGITS + "ABCDEFabcdef", r"[0-9A-Fa-f]{20,}", 32, 3.48, 2.84, r"^(?=.*[0-9]).*[a-f]"),
     CharacterClass("lower_digits", _DIGITS + _LOWER, r"[a-z0-9]{20,}", 32, 3.85, 3.34, r"^(?=.*[0-9]).*[g-z]"),
     CharacterClass("upper_digits", _DIGITS + _UPPER, r"[A-Z0-9]{20,}", 32, 3.85, 3.34, r"^(?=.*[0189]).*[G-Z]"),
@@ -56,27 +58,60 @@ CLASSES = (
 )
 
 
-def spans_of(text: Column, matches: Column, order: int) -> Column:
-    """``start, kind, end`` of each match, in code points with the end exclusive.
+def spans_of(text: Column, pattern: str, order: int) -> Column:
+    """``start, kind, end, value`` of each match, in code points with the end exclusive.
 
-    A pattern without look-around finds each match at the first place after the
-    match before it where the matched string stands, so a search for the string
-    gives its position.
+    Positions are running lengths of the matches and of what lies between them, so
+    no part of the text is measured twice.
     """
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("spans"))
+    between = F.split(text, pattern, -1)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>").alias("spans"))
 
-    def place(state: Column, match: Column) -> Column:
-        found = F.call_function("locate", match, text, state["at"] + 1) - 1
-        end = found + F.length(match)
+    def place(state: Column, part: Column) -> Column:
+        found = state["at"] + F.length(part["between"])
+        end = found + F.length(part["value"])
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(
-            found.alias("start"), F.lit(order).alias("kind"), end.alias("end")))).alias("spans"))
+            found.alias("start"), F.lit(order).alias("kind"), end.alias("end"), part["value"].alias("value")))).alias("spans"))
 
-    return F.when(F.size(matches) == 0, start["spans"]).otherwise(F.aggregate(matches, start, place)["spans"])
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = F.filter(F.arrays_zip(between.alias("between"), matches.alias("value")), lambda part: part["value"].isNotNull())
+    return F.when(text.rlike(pattern), F.aggregate(parts, start, place)["spans"]).otherwise(start["spans"])
+
+
+def join_stretches(stretches: Column) -> Column:
+    """Stretches in order, those that touch or overlap as one."""
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
+    def whole(state: Column) -> Column:
+        return F.when(state["end"] < 0, state["done"]).otherwise(F.concat(state["done"], F.array(F.struct(state["start"], state["end"]))))
+
+    def add(state: Column, one: Column) -> Column:
+        apart = one["start"] > state["end"]
+        return F.struct(F.when(apart, whole(state)).otherwise(state["done"]).alias("done"),
+                        F.when(apart, one["start"]).otherwise(state["start"]).alias("start"), one["end"].alias("end"))
+
+    return F.aggregate(stretches, F.struct(none.alias("done"), F.lit(-1).alias("start"), F.lit(-1).alias("end")), add, whole)
 
 
 def random_windows(value: Column, kind: CharacterClass) -> Column:
     """``start, end`` of the stretches of ``value`` covered by windows of high entropy.
 
+    A long string is cut into parts that overlap by a window less one character, so
+    every window lies in one part and time grows with the length alone.
+    """
+    cut = rf"(?s)(.{{1,{PART}}})(?=(.{{0,{kind.window - 1}}}))"
+    parts = F.zip_with(F.regexp_extract_all(value, F.lit(cut), F.lit(1)), F.regexp_extract_all(value, F.lit(cut), F.lit(2)), lambda a, b: F.concat(a, b))
+
+    def windows(part: Column, at: Column) -> Column:
+        found = F.transform(windows_of_part(part, kind), lambda w: F.struct((w["start"] + at * PART).alias("start"), (w["end"] + at * PART).alias("end")))
+        return F.when((at == 0) | (F.length(part) >= kind.window), found).otherwise(F.array().cast("array<struct<start:int,end:int>>"))
+
+    return join_stretches(F.flatten(F.transform(parts, windows)))
+
+
+def windows_of_part(value: Column, kind: CharacterClass) -> Column:
+    """As ``random_windows`` for a string of bounded length; each window stands for itself.
+
     The window slides by one character at a time.  Each step changes two counts
     and their two terms of the sum of n * log2(n), from which the entropy follows.
     """
@@ -86,12 +121,11 @@ def random_windows(value: Column, kind: CharacterClass) -> Column:
     size = by_length(kind.window, SHORT_WINDOW)
     limit = by_length(kind.window * (math.log2(kind.window) - kind.bits), SHORT_WINDOW * (math.log2(SHORT_WINDOW) - kind.short_bits))
     terms = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(kind.window + 2)))
+    places = F.transform(F.split(value, ""), lambda c: F.call_function("locate", c, F.lit(kind.alphabet)))
 
-    def step(state: Column, i: Column) -> Column:
-        width, most = state["width"], state["most"]
-        coming = F.call_function("locate", F.substring(value, i + 1, F.lit(1)), F.lit(kind.alphabet))
-        going = F.when(i >= width, F.call_function(
-            "locate", F.substring(value, i + 1 - width, F.lit(1)), F.lit(kind.alphabet))).otherwise(0)
+    def step(state: Column, coming: Column) -> Column:
+        width, i = state["width"], state["i"]
+        going = F.when(i >= width, F.get(state["places"], i - width)).otherwise(0)
         counts = state["counts"]
         more = F.element_at(counts, coming)
         less = F.when(going > 0, F.element_at(counts, F.greatest(going, F.lit(1)))).otherwise(0)
@@ -100,19 +134,14 @@ def random_windows(value: Column, kind: CharacterClass) -> Column:
             + F.when(going > 0, F.get(terms, less - 1) - F.get(terms, less)).otherwise(0.0))
         moved = F.when(coming == going, counts).otherwise(F.transform(
             counts, lambda n, at: n + (at + 1 == coming).cast("int") - (at + 1 == going).cast("int")))
-        hit = (i >= width - 1) & (total <= most)
-        joins = hit & (F.size(state["spans"]) > 0) & (F.element_at(state["ends"], -1) >= i + 1 - width)
-        begins = F.when(hit & ~joins, F.concat(state["spans"], F.array(i + 1 - width))).otherwise(state["spans"])
-        ends = (F.when(joins, F.concat(F.slice(state["ends"], 1, F.size(state["ends"]) - 1), F.array(i + 1)))
-                .when(hit, F.concat(state["ends"], F.array(i + 1))).otherwise(state["ends"]))
-        return F.struct(moved.alias("counts"), total.alias("total"), begins.alias("spans"), ends.alias("ends"),
-                        width.alias("width"), most.alias("most"))
+        return F.struct(moved.alias("counts"), total.alias("total"), F.concat(state["totals"], F.array(total)).alias("totals"),
+                        width.alias("width"), (i + 1).alias("i"), state["places"].alias("places"))
 
-    none = F.array().cast("array<int>")
-    first = F.struct(F.array_repeat(F.lit(0), len(kind.alphabet)).alias("counts"), F.lit(0.0).alias("total"),
-                     none.alias("spans"), none.alias("ends"), size.alias("width"), limit.alias("most"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), first, step,
-                       lambda s: F.arrays_zip(s["spans"].alias("start"), s["ends"].alias("end")))
+    first = F.struct(F.array_repeat(F.lit(0), len(kind.alphabet)).alias("counts"), F.lit(0.0).alias("total"), F.array().cast("array<double>").alias("totals"),
+                     size.alias("width"), F.lit(0).alias("i"), places.alias("places"))
+    ends = F.aggregate(places, first, step, lambda s: F.transform(s["totals"], lambda total, i: F.struct(total.alias("total"), (i + 1).alias("end"))))
+    return F.transform(F.filter(ends, lambda w: (w["end"] >= size) & (w["total"] <= limit)),
+                       lambda w: F.struct((w["end"] - size).alias("start"), w["end"].alias("end")))
 
 
 def blank_out(value: Column, start: Column, spans: Column) -> Column:
@@ -154,34 +183,26 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    def all_of(pattern: str) -> Column:
-        return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-
-    found = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
-        "doc_id", "text", all_of(ASSIGNMENT).alias("assign"), all_of(ACCESS_KEY).alias("access"),
-        all_of(HEX_RUN).alias("hex"), all_of(DIGEST).alias("digest"), all_of(CANDIDATE).alias("candidate"))
+    def place_only(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
 
     def assigned(span: Column) -> Column:
-        match = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        return F.length(F.regexp_extract(match, ASSIGNMENT, 1)) >= ASSIGNED_LENGTH
+        return F.length(F.regexp_extract(span["value"], ASSIGNMENT, 1)) >= ASSIGNED_LENGTH
 
-    placed = found.select(
-        "doc_id", "text", F.filter(spans_of(text, F.col("assign"), 0), assigned).alias("assign"),
-        spans_of(text, F.col("access"), 1).alias("access"), spans_of(text, F.col("hex"), 2).alias("hex"),
-        spans_of(text, F.col("digest"), 3).alias("digest"), spans_of(text, F.col("candidate"), 3).alias("candidate"))
+    placed = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
+        "doc_id", place_only(F.filter(spans_of(text, ASSIGNMENT, 0), assigned)).alias("assign"),
+        place_only(spans_of(text, ACCESS_KEY, 1)).alias("access"), place_only(spans_of(text, HEX_RUN, 2)).alias("hex"),
+        place_only(spans_of(text, DIGEST, 3)).alias("digest"), spans_of(text, CANDIDATE, 3).alias("candidate"))
     based = placed.withColumn("base", F.array_sort(F.concat("assign", "access", "hex")))
 
     def remaining(span: Column) -> Column:
-        value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
         return F.struct(span["start"].alias("start"), blank_allowed(
-            blank_out(value, span["start"], F.concat("base", "digest")), allowed).alias("value"))
+            blank_out(span["value"], span["start"], F.concat("base", "digest")), allowed).alias("value"))
 
     def random_parts(kind: CharacterClass, order: int) -> Column:
         def strings(rest: Column) -> Column:
-            found = F.regexp_extract_all(rest["value"], F.lit(kind.pattern), F.lit(0))
-            return F.transform(spans_of(rest["value"], found, order), lambda s: F.struct(
-                (rest["start"] + s["start"]).alias("start"),
-                F.substring(rest["value"], s["start"] + 1, s["end"] - s["start"]).alias("value")))
+            return F.transform(spans_of(rest["value"], kind.pattern, order), lambda s: F.struct(
+                (rest["start"] + s["start"]).alias("start"), s["value"].alias("value")))
 
         def windows(string: Column) -> Column:
             return F.transform(random_windows(string["value"], kind), lambda w: F.struct(
