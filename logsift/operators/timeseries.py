@@ -17,6 +17,9 @@ from logsift.functions.columns import clean_text, epoch_seconds, is_error
 #: Buckets of the spike and surge detectors, and how many precede the baseline.
 BUCKET_SECONDS = 300
 BASELINE_BUCKETS = 12
+DAY_SECONDS = 86_400
+#: Days without a request that a series shows in full.
+LONGEST_GAP_DAYS = 366
 
 
 def bucket_counts(requests: DataFrame, step: int, keys: list[str] | None = None) -> DataFrame:
@@ -39,14 +42,23 @@ def gap_filled(counts: DataFrame, step: int, keys: list[str] | None = None) -> D
     Each counted bucket emits itself and the empty buckets up to the next
     counted bucket of its key (``lead``), so no bounds aggregate has to be
     joined back and the counts are read once.  The window holds one row per
-    counted bucket of a key.
+    counted bucket of a key.  A gap is cut into days and a day into buckets, so no
+    array grows with it.
+
+    A clock that is years off would stretch a series over all of them.  So of
+    a gap longer than ``LONGEST_GAP_DAYS`` only the first and the last day are filled in.
     """
     keys = keys or []
     w = Window.partitionBy(*keys).orderBy("bucket")
-    with_next = counts.withColumn("_next", F.lead("bucket").over(w))
-    last = F.coalesce(F.col("_next") - step, F.col("bucket"))
-    spread = with_next.select(*keys, F.col("bucket").alias("_counted"), "requests", "errors", "total_bytes",
-                              F.explode(F.sequence(F.col("bucket"), last, F.lit(step).cast("bigint"))).alias("bucket"))
+    last = F.coalesce(F.lead("bucket").over(w) - step, F.col("bucket"))
+    from_day, to_day = F.floor(F.col("_counted") / DAY_SECONDS), F.floor(F.col("_last") / DAY_SECONDS)
+    days = F.when(to_day - from_day <= LONGEST_GAP_DAYS, F.sequence(from_day, to_day)).otherwise(F.array(from_day, to_day))
+    kept = ["_counted", "requests", "errors", "total_bytes"]
+    by_day = (counts.withColumn("_last", last).withColumnRenamed("bucket", "_counted")
+              .select(*keys, *kept, "_last", F.explode(days).alias("_day")))
+    spread = by_day.select(*keys, *kept, F.explode(F.sequence(
+        F.greatest("_counted", F.col("_day") * DAY_SECONDS), F.least("_last", (F.col("_day") + 1) * DAY_SECONDS - step),
+        F.lit(step).cast("bigint"))).alias("bucket"))
     own = F.col("bucket") == F.col("_counted")
     return spread.select(
         *keys, "bucket",

@@ -72,3 +72,15 @@ def test_gap_filled_series_has_every_minute(spark):
     assert len(rows) == 35 * 5 + 1
     assert sum(r["requests"] for r in rows) == req.count()
     assert all(r["total_bytes"] == 0 for r in rows)
+
+
+def test_one_wrong_clock_does_not_stretch_a_series(spark):
+    """Two lines within a day, and lines dated 1970 and 9999."""
+    times = [60, 1_772_400_000, 1_772_400_000 + 3 * 3600, 253_370_764_800]
+    requests = spark.createDataFrame([(t, 200, 1) for t in times], "t bigint, status int, bytes bigint").selectExpr("timestamp_seconds(t) timestamp", "status", "bytes", "'s' server")
+    series = TS.gap_filled(TS.bucket_counts(requests, 60), 60).select("bucket", "requests").collect()
+    found = {r.bucket: r.requests for r in series}
+    assert len(found) == len(series) < 6 * 1440 and sum(found.values()) == 4
+    assert all(t in found and t - 60 in found for t in times[1:])
+    assert all(t in found for t in range(times[1], times[2], 60))
+    assert not any(r.is_spike for r in TS.request_volume_spikes(requests).collect() if r.requests == 0)
