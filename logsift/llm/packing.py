@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logsift.llm.arrow import row_slices
 from logsift.llm.ordering import running_total
 from logsift.llm.tables import cut_lineage
-from logsift.llm.tokens import default_vocabulary, load_encoding
+from logsift.llm.tokens import default_vocabulary, load_encoding, text_ids
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         for ids, texts in row_slices(batches, "doc_id", "text"):
             rows = []
             for doc_id, text in zip(ids, texts):
-                tokens = np.array([*encoding.encode_ordinary(text), end_id], dtype="<u4")
+                tokens = np.array([*text_ids(encoding, text), end_id], dtype="<u4")
                 cuts = [0, *range(len(tokens) % capacity or capacity, len(tokens), capacity), len(tokens)]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(tokens[a:b].tobytes()))
                          for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]

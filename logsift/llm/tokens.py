@@ -24,10 +24,20 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+#: Stands in texts for the end of a document and has the first id after the ranks.
+END_OF_TEXT = "<|endoftext|>"
+
+
 @lru_cache(maxsize=2)
 def load_encoding(path: str) -> tiktoken.Encoding:
     """The encoding of a rank file, loaded once in each Python process.
 
-    Strings of special tokens are ordinary text.
+    ``encode_ordinary`` takes ``END_OF_TEXT`` as plain text; ``text_ids`` gives it its own id.
     """
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    ranks = read_ranks(path)
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def text_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text as the vocabulary's own tokenizer gives them by default."""
+    return encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)

@@ -8,21 +8,20 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from logsift.llm import packing, shards
-from logsift.llm.tokens import default_vocabulary, load_encoding
+from logsift.llm.tokens import default_vocabulary, load_encoding, text_ids
 from tests.llm.helpers import TEXTS, no_documents, odd_documents
 
 
 def reference_ids(texts):
     """Ids by an independent tokenizer of the same vocabulary."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [[*e.ids, 2] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_ids_equal_those_of_another_tokenizer():
-    texts = ["don't  stop  now \n\n x y\x1c z ", "  lead", "tail   ", "\t\n", "<|endoftext|>", "a1b2 ½ ²", "日本語 text", *TEXTS[:20]]
+    texts = ["don't  stop  now \n\n x y\x1c z ", "  lead", "tail   ", "\t\n", "<|endoftext|>", "a <|endoftext|> b<|endoftext|>", "a1b2 ½ ²", "日本語 text", *TEXTS[:20]]
     encoding = load_encoding(default_vocabulary())
-    assert [[*encoding.encode_ordinary(t or ""), 2] for t in texts] == reference_ids(texts)
+    assert [[*text_ids(encoding, t or ""), 2] for t in texts] == reference_ids(texts)
 
 
 def test_packing_places_every_token_once(spark):
