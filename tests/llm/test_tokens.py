@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -71,19 +71,39 @@ def test_permutation_is_one_to_one():
     assert (shards.permute(np.arange(1000), 1000, 1) != shards.permute(np.arange(1000), 1000, 2)).any()
 
 
+def assert_shards_hold(rows, documents, length):
+    """Full sequences are found as they are; the rest of each shard is remainders in a row, then end ids.
+
+    No document may contain the end id itself.
+    """
+    cut = [tuple(ids[at:at + length]) for ids in documents for at in range(0, len(ids), length)]
+    full, rests = Counter(c for c in cut if len(c) == length), Counter(c for c in cut if len(c) < length)
+    joined = defaultdict(list)
+    for r in sorted(rows):
+        ids = tuple(np.frombuffer(r.ids, "<u2").tolist())
+        assert len(ids) == length and r.ids_crc32 == zlib.crc32(r.ids)
+        if full[ids]:
+            full[ids] -= 1
+        else:
+            joined[r.shard] += ids
+    assert not +full
+    found = Counter()
+    for ids in joined.values():
+        ends = [i + 1 for i, token in enumerate(ids) if token == 2]
+        assert ends[-1] == len(ids)
+        found.update(tuple(ids[a:b]) for a, b in zip([0, *ends], ends))
+    padding = found[2,] - rests[2,]
+    assert 0 <= padding < length * len(joined)
+    assert found - Counter({(2,): padding}) == rests
+
+
 def test_shards_hold_every_document_and_resume_anywhere(spark, scratch_dir):
     path = f"{scratch_dir}/shards"
     shards.write_shards(odd_documents(spark), path, sequence_tokens=64, shard_chars=60_000)
     rows = sorted(shards.read_slots(spark, path, sequence_tokens=64).collect())
     assert [r.slot for r in rows] == list(range(len(rows))) and len({r.shard for r in rows}) > 2
-    assert all(len(r.ids) == 128 and np.frombuffer(r.ids, "<u2")[-1] == 2 for r in rows)
     ids = reference_ids(TEXTS)
-    filled = sum(len(x) for x in ids)
-    stored = np.concatenate([np.frombuffer(r.ids, "<u2")[:-1] for r in rows])
-    expected = np.bincount(np.concatenate(ids), minlength=50257)
-    found = np.bincount(stored, minlength=50257)
-    found[2] -= len(stored) - filled
-    assert (found == expected).all()
+    assert_shards_hold(rows, ids, 64)
     late = sorted(shards.read_slots(spark, path, first_slot=len(rows) - 5, sequence_tokens=64).collect())
     assert late == rows[-5:]
     again = f"{scratch_dir}/again"
@@ -101,6 +121,14 @@ def test_a_long_document_spreads_over_the_whole_order(spark, scratch_dir):
     assert quarters.min() > len(own) / 8
 
 
+def test_shards_take_any_ids(spark, scratch_dir):
+    """Ids at both ends of 64 bits, repeated rows, missing ids, and texts that just fill a sequence or miss it by one id."""
+    texts = [" the" * n for n in (62, 63, 64, 127, 0, 5, 5, 300)]
+    docs = spark.createDataFrame(list(zip([2 ** 63 - 1, -2 ** 63, None, None, 7, 8, 8, 8], texts)), "doc_id bigint, text string")
+    shards.write_shards(docs, f"{scratch_dir}/ids", sequence_tokens=64, shard_chars=1000)
+    assert_shards_hold(shards.read_slots(spark, f"{scratch_dir}/ids", sequence_tokens=64).collect(), reference_ids(texts), 64)
+
+
 def test_empty_tables(spark, scratch_dir):
     assert packing.pack_documents(no_documents(spark)).count() == 0
     shards.write_shards(no_documents(spark), f"{scratch_dir}/none")
