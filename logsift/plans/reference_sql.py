@@ -693,3 +693,14 @@ MALICIOUS_REQUESTS_SQL = REQUESTS_CTE + "," + _LABELS_CTE.replace("WITH", "", 1)
 SELECT file_path, line_no, ip, timestamp_str, method, url, status, bytes, timestamp, hour, minute
 FROM requests WHERE lower(trim(ip)) IN (SELECT ip FROM latest WHERE verdict = 'malicious')
 """
+
+#: Traffic per day, and the part of it that clients flagged on the day before sent.
+BLOCKLIST_BACKTEST_SQL = _DAILY_FLAGS_CTE + "," + _LABELS_CTE.replace("WITH", "", 1) + """
+SELECT p.day AS request_date, CAST(sum(p.n) AS BIGINT) AS requests, CAST(sum(p.e) AS BIGINT) AS errors,
+       (SELECT count(*) FROM flags g WHERE g.day + 1 = p.day) AS blocked_ips,
+       CAST(coalesce(sum(p.n) FILTER (WHERE f.ip IS NOT NULL), 0) AS BIGINT) AS blocked_requests,
+       CAST(coalesce(sum(p.e) FILTER (WHERE f.ip IS NOT NULL), 0) AS BIGINT) AS blocked_errors,
+       CAST(coalesce(sum(p.n) FILTER (WHERE f.ip IS NOT NULL AND l.verdict IN ('benign', 'crawler')), 0) AS BIGINT) AS trusted_requests
+FROM per_day p LEFT JOIN flags f ON f.ip = p.ip AND f.day + 1 = p.day LEFT JOIN latest l ON l.ip = lower(p.ip)
+GROUP BY p.day
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.operators import anomalies as A
+from logsift.operators import blocking as B
 from logsift.operators import clients as C
 from logsift.operators import extended as X
 from logsift.operators import incidents as IN
@@ -14,6 +15,7 @@ from logsift.operators import networks as NE
 from logsift.operators import quality as Q
 from logsift.operators import routes as RO
 from logsift.operators import sessions as SE
+from logsift.operators import similarity as SI
 from logsift.operators import sketches as SK
 from logsift.operators import synth as Y
 from logsift.operators import timeseries as TS
@@ -372,3 +374,13 @@ def unblocked_malicious_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error surges and traffic spikes with the server, URL, status and client most involved."""
     return IN.incident_report(load_requests(spark, data_dir, with_server=True))
+
+
+def similar_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of clients that request nearly the same URLs, as attackers do who spread their work over addresses."""
+    return SI.similar_clients(load_requests(spark, data_dir))
+
+
+def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the attack traffic stopped and the good traffic lost if yesterday's flagged clients were blocked."""
+    return B.blocklist_backtest(load_requests(spark, data_dir), read_ip_labels(spark, data_dir))

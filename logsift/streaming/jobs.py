@@ -19,8 +19,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from logsift.functions.columns import clean_text, is_error
+from logsift.functions.columns import clean_text, epoch_seconds, is_error
+from logsift.operators.anomalies import IP_THRESHOLD
 from logsift.operators.ingest import (
     FIELDS,
     REQUEST_COLUMNS,
@@ -33,6 +35,7 @@ from logsift.operators.ingest import (
 from logsift.operators.timeseries import BUCKET_SECONDS, SURGE_REQUESTS, SURGE_RISE, gap_filled, surge_flags
 from logsift.plans.line_index import line_bitmaps, new_lines, read_index
 from logsift.sources.tables import ACCESS_LINES_SCHEMA
+from logsift.streaming.allowance import ALERT_SCHEMA, STATE_SCHEMA, count_seconds, follow_allowance
 from logsift.streaming.sinks import latest_versions, versioned_writer
 
 #: Event-time lateness every windowed job tolerates.
@@ -241,6 +244,29 @@ def read_surge_alerts(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(ALERTS_SCHEMA).parquet(f"{sink}/alerts")
 
 
+# Rate-limit alerts ----------------------------------------------------------------------
+
+
+def start_rate_limit_alerts(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
+                            allowance: int = IP_THRESHOLD, refill_seconds: int = 36) -> StreamingQuery:
+    """Reports clients that keep exceeding a rate limit which allows short bursts.
+
+    Every client may send ``allowance`` requests at once and regains one every
+    ``refill_seconds``.  Its requests are taken in the order of their time, also when
+    they arrive out of order by up to an hour.
+    """
+    counted = (timely_requests(lines).select("ip", epoch_seconds("timestamp").alias("second"))
+               .mapInArrow(count_seconds, "ip string, second bigint, requests bigint"))
+    alerts = counted.groupBy("ip").applyInPandasWithState(
+        follow_allowance(allowance, refill_seconds), ALERT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return _start(alerts, checkpoint, sink, trigger)
+
+
+def read_rate_limit_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """Per client with a refused request: all it sent, how many were refused and when the first was."""
+    return latest_versions(spark, sink, ["ip"]).withColumn("first_refused", F.timestamp_seconds("first_refused"))
+
+
 # Sessions ------------------------------------------------------------------------------
 
 

@@ -69,3 +69,8 @@ def stream_error_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = replay(spark, data_dir, "stream_sessions", SJ.start_sessions)
     return SJ.read_sessions(spark, sink)
+
+
+def token_bucket_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink = replay(spark, data_dir, "token_bucket_alerts", SJ.start_rate_limit_alerts)
+    return SJ.read_rate_limit_alerts(spark, sink)

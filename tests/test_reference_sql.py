@@ -66,6 +66,7 @@ PAIRS = [
     (S.missing_log_lines, R.MISSING_LOG_LINES_SQL),
     (S.unblocked_malicious_ips, R.UNBLOCKED_MALICIOUS_IPS_SQL),
     (S.incident_report, R.INCIDENT_REPORT_SQL),
+    (S.blocklist_backtest, R.BLOCKLIST_BACKTEST_SQL),
     (S.latest_ip_labels, R.LATEST_IP_LABELS_SQL),
     (S.label_conflicts, R.LABEL_CONFLICTS_SQL),
     (S.labeled_ip_activity, R.LABELED_IP_ACTIVITY_SQL),

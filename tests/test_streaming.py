@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter, defaultdict
+from datetime import timezone
+from fractions import Fraction
+from types import SimpleNamespace
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +20,7 @@ from logsift.plans.common import load_requests
 from logsift.plans.incremental import arrival_cutoffs
 from logsift.sources.tables import read_access_lines
 from logsift.streaming import jobs as SJ
+from logsift.streaming.allowance import follow_allowance
 from tests.helpers import as_bag
 
 
@@ -104,3 +112,49 @@ def test_sessions_hold_no_more_than_was_requested(spark, streamed, timed):
     for ip in {r.ip for r in found}:
         assert sum(r.requests for r in found if r.ip == ip) <= per_ip[ip,][1]
     assert all(r.session_start <= r.session_end and r.errors <= r.requests for r in found)
+
+
+def refusals(seconds, size, refill_seconds):
+    """Requests, refused ones and the first refused second, by a plain loop with exact fractions."""
+    left, last, refused = Fraction(size), None, []
+    for at in sorted(seconds):
+        left = min(Fraction(size), left + Fraction(at - (last if last is not None else at), refill_seconds))
+        last = at
+        if left >= 1:
+            left -= 1
+        else:
+            refused.append(at)
+    return len(seconds), len(refused), refused[0] if refused else None
+
+
+def test_rate_limit_alerts_lie_between_on_time_and_all(spark, streamed, timed):
+    found = {r.ip: r for r in SJ.read_rate_limit_alerts(spark, streamed(lambda *a: SJ.start_rate_limit_alerts(*a, allowance=2))).collect()}
+    timely, every = defaultdict(list), defaultdict(list)
+    for r in timed.selectExpr("ip", "unix_seconds(timestamp) s", "unix_micros(ingested_at) - unix_micros(timestamp) <= 3600000000 on_time").collect():
+        every[r.ip].append(r.s)
+        if r.on_time:
+            timely[r.ip].append(r.s)
+    assert len(found) > 3
+    for ip, seconds in every.items():
+        least, most = refusals(timely[ip], 2, 36), refusals(seconds, 2, 36)
+        if ip in found:
+            assert least[0] <= found[ip].requests <= most[0] and least[1] <= found[ip].refused <= most[1]
+            assert most[2] <= found[ip].first_refused.replace(tzinfo=timezone.utc).timestamp() <= (least[2] or float("inf"))
+        else:
+            assert not least[1]
+
+
+def test_an_allowance_in_order_equals_a_plain_loop():
+    """Made-up seconds of one client, handed over in parts that overlap by less than an hour."""
+    draw = random.Random(1)
+    seconds = sorted(draw.randrange(40_000) for _ in range(900))
+    parts, state = [[s for s in seconds if s // 3000 == k] for k in range(14)], SimpleNamespace(exists=False)
+    state.update = lambda value: state.__dict__.update(exists=True, get=value)
+    parts = [[s for s in part if s % 7] + [s for s in before if not s % 7] for part, before in zip([*parts, []], [[], *parts])]
+    run = follow_allowance(10, 36)
+    for part in parts:
+        counts = pd.Series(part).value_counts()
+        rows = list(run(("a",), iter([pd.DataFrame({"second": counts.index, "requests": counts.to_numpy()})]), state))
+    late = [s for k, part in enumerate(parts) for s in part if s < max((x for p in parts[:k] for x in p), default=0) - 3600]
+    kept = list((Counter(seconds) - Counter(late)).elements())
+    assert tuple(rows[0].iloc[0])[1:] == refusals(kept, 10, 36)
