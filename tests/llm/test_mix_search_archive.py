@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from logsift.llm import langid, mixing, topk, warc
@@ -116,7 +118,7 @@ def test_archives_round_trip(spark, scratch_dir):
     rows = {r.page_id: r for r in warc.read_archives(spark, f"{scratch_dir}/warc").collect()}
     for i, text in enumerate(html):
         payload, refers = (text or "").encode(), 8 if i in (0, 5) else None
-        assert rows[i][2:] == (len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if refers else "response",
+        assert rows[i][2:-1] == (len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if refers else "response",
                                refers, None if refers else payload)
     warc.write_archives(pages.limit(0), f"{scratch_dir}/none")
     assert warc.read_archives(spark, f"{scratch_dir}/none").count() == 0
@@ -132,3 +134,33 @@ def test_damaged_archives_are_refused():
             warc.parse_record(bad)
     with pytest.raises(ValueError):
         list(warc.decode_archive(data[:-3]))
+
+
+def test_archives_of_other_writers(spark, scratch_dir):
+    """Records made up for the test, as other tools write them."""
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hi</p>"
+    info = {"WARC-Date": "2026-01-01T00:00:00Z", "WARC-Target-URI": "http://x.org/"}
+    made = [("warcinfo", "application/warc-fields", b"software: x\r\n\r\n", {}), ("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\n\r\n", {}),
+            ("response", "application/http; msgtype=response", page, {}),
+            ("response", "application/http; msgtype=response", page, {"WARC-Payload-Digest": "sha1:" + hashlib.sha1(b"<p>hi</p>").hexdigest().upper()}),
+            ("response", "application/http; msgtype=response", page, {"WARC-Payload-Digest": "sha256:00", "X-Note": "goes\r\n  on"}),
+            ("revisit", "message/http", b"", {"WARC-Refers-To": "<urn:uuid:2>"}), ("resource", "text/plain", b"a\r\n\r\nb", {})]
+    data = b""
+    for i, (kind, content, block, more) in enumerate(made):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{i}>", **info, **more, "Content-Type": content, "Content-Length": len(block)}
+        data += zstandard.compress(b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode() + b"\r\n" + block + b"\r\n\r\n")
+    Path(scratch_dir, "other.warc.zst").write_bytes(data)
+    rows = sorted(warc.read_archives(spark, scratch_dir).collect(), key=lambda r: r.record_id)
+    assert [r.record_type for r in rows] == [kind for kind, *_ in made]
+    assert [r.payload for r in rows] == [made[0][2], b"", *[b"<p>hi</p>"] * 3, None, made[6][2]]
+    assert {(r.page_id, r.refers_to) for r in rows} == {(None, None)}
+    assert rows[5].payload_bytes is None and rows[2].payload_digest == hashlib.sha1(b"<p>hi</p>").hexdigest()
+
+
+def test_archives_stay_small(spark, scratch_dir):
+    pages = spark.range(2000).selectExpr("id as page_id", "'http://x.org' as url", "sha2(string(id), 512) as html").coalesce(1)
+    warc.write_archives(pages, f"{scratch_dir}/many", archive_bytes=20_000)
+    sizes = [file.stat().st_size for file in Path(scratch_dir, "many").glob("part-*")]
+    assert len(sizes) > 5 and max(sizes) < 20_000 + warc.DICTIONARY_BYTES + 8 + 128 * 400
+    found = warc.read_archives(spark, f"{scratch_dir}/many").select("page_id", F.col("payload").cast("string").alias("html"))
+    assert found.exceptAll(pages.select("page_id", "html")).isEmpty() and found.count() == 2000
