@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm.arrow import row_slices
-from logsift.llm.ordering import running_total
+from logsift.llm.ordering import RANGES, running_total
 from logsift.llm.tables import cut_lineage
 from logsift.llm.tokens import default_vocabulary, load_encoding, text_ids
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
-#: Pricing rounds of the linear program for each length, and the share of a length that a round uses at most.
-ROUNDS = 1
-STEP = 0.5
-#: How fast a length's price falls with the share of it that is used.
-DECAY = 1.0
-#: Shares of the program's solution that are rounded.
-SHARES = (1.0, 0.25, 0.05)
+#: Share of all tokens that the linear program may leave to the filling.
+REST = 0.01
+#: How much more a token of a long piece is worth than one of a short piece, and how
+#: far the price of a length falls while its pieces are used.
+LONG_BONUS, DECAY = 0.3, 0.3
+#: Times that the program is solved at most, and how fast its weights follow the wasted room.
+PASSES, LEARNING = 6, 1.0
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
@@ -75,31 +75,32 @@ def best_fill(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndar
 
 
 def solve_configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int,
-                         rounds: int = ROUNDS, step: float = STEP) -> list[tuple[np.ndarray, float]]:
+                         weights: np.ndarray | None = None) -> list[tuple[np.ndarray, float]]:
     """Fractional numbers of sequences per configuration that together fit into ``counts``.
 
-    Multiplicative weights on the configuration linear program: each round finds
-    the most valuable configuration at the current prices of the lengths and runs
-    it until it has used ``step`` of some length's pieces.  The prices of what it
-    used fall with it, so later rounds turn to lengths that are still short, and a
-    length that is used up leaves the program.  In the end all amounts shrink until
-    no length is used more than it is there.
+    Each step of the configuration linear program finds the most valuable
+    configuration at the current prices of the lengths and runs it until one of its
+    lengths is used up.  The prices of what it used fall with it, so later steps turn
+    to lengths that are still plentiful.  In the end less than ``REST`` of the tokens
+    are left.
     """
-    prices = lengths / capacity
-    used = np.zeros(len(lengths))
-    runs: dict[bytes, tuple[np.ndarray, float]] = {}
-    for _ in range(rounds * len(lengths)):
+    weights = first_weights(lengths, capacity) if weights is None else weights
+    left, rest = counts.astype(float), REST * float(counts @ lengths)
+    runs = []
+    while left @ lengths > rest:
+        prices = np.where(left > 0, weights * np.exp(DECAY * (left / counts - 1)), 0.0)
         copies = best_fill(lengths, prices, capacity)
         taken = copies > 0
-        if not taken.any():
-            break
-        amount = float((counts[taken] / copies[taken]).min()) * step
-        key = copies.tobytes()
-        runs[key] = (copies, runs.get(key, (copies, 0.0))[1] + amount)
-        used += amount * copies
-        prices = np.where(used < counts, prices * np.exp(-DECAY * amount * copies / counts), 0.0)
-    over = max(1.0, float((used / counts).max())) if runs else 1.0
-    return [(copies, amount / over) for copies, amount in runs.values()]
+        amount = float((left[taken] / copies[taken]).min())
+        left -= amount * copies
+        left[left < 1e-9 * counts] = 0.0
+        runs.append((copies, amount))
+    return runs
+
+
+def first_weights(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """What a piece of each length is worth at first: its tokens, and a little more if it is long and so hard to place."""
+    return lengths / capacity * (1 + LONG_BONUS * lengths / capacity)
 
 
 def round_configurations(runs: list[tuple[np.ndarray, float]], lengths: np.ndarray, counts: np.ndarray,
@@ -131,15 +132,24 @@ def round_configurations(runs: list[tuple[np.ndarray, float]], lengths: np.ndarr
 
 
 def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
-    """The fewest sequences found by rounding the program's solution.
+    """The fewest sequences found by rounding solutions of the linear program.
 
-    The program stops before its prices settle, and where one length holds most
-    pieces it may spend their partners early.  So smaller shares of its solution
-    are rounded too, which leave more to the filling.
+    Multiplicative weights: after each solution the weight of a length grows with
+    the room that was wasted in the sequences of its pieces, so the next solution
+    places them earlier and better.  It ends at the least number of sequences that
+    the pieces can need, or after ``PASSES`` solutions.
     """
-    runs = solve_configurations(lengths, counts, capacity) if len(lengths) else []
-    plans = [round_configurations([(copies, amount * share) for copies, amount in runs], lengths, counts, capacity)
-             for share in SHARES]
+    if not len(lengths):
+        return []
+    least = max(-(-int(counts @ lengths) // capacity), int(counts[2 * lengths > capacity].sum()))
+    weights, plans = first_weights(lengths, capacity), []
+    for _ in range(PASSES):
+        runs = solve_configurations(lengths, counts, capacity, weights)
+        plans.append(round_configurations(runs, lengths, counts, capacity))
+        if sum(times for _, times in plans[-1]) == least:
+            break
+        waste = sum(amount * copies * (1 - copies @ lengths / capacity) for copies, amount in runs)
+        weights = weights * np.exp(LEARNING * waste / counts)
     return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
@@ -192,6 +202,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
                  pa.array(sequence), pa.array(offset)],
                 ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
 
-    ranked = running_total(pieces, ["length"], "draw", F.lit(1), "rank", ties=["doc_id", "piece"])
+    ranges = max(RANGES, 1 << (int(counts.max(initial=0)) >> 20).bit_length())  # of about a million pieces at most
+    ranked = running_total(pieces, ["length"], "draw", F.lit(1), "rank", ties=["doc_id", "piece"], ranges=ranges)
     return ranked.mapInArrow(place, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
                                     "sequence_id bigint, offset bigint")

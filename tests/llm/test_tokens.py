@@ -59,6 +59,17 @@ def test_program_uses_all_pieces_and_nearly_fills_the_sequences():
     assert sum(times for _, times in plan) <= 1.01 * max(sizes.sum() / 1024, (sizes > 512).sum())
 
 
+def test_program_packs_nearly_all_and_beats_plain_filling():
+    """Pieces of just over half a sequence, which filling the largest first pairs badly."""
+    draw = np.random.default_rng(5)
+    lengths, counts = np.unique(np.append(draw.integers(200, 500, 20_000), [520] * 10_000), return_counts=True)
+    runs = packing.solve_configurations(lengths, counts, 1024)
+    assert sum(int(amount) * (copies @ lengths) for copies, amount in runs) > 0.97 * (counts @ lengths)
+    planned = sum(times for _, times in packing.plan_sequences(lengths, counts, 1024))
+    filled = sum(times for _, times in packing.round_configurations([], lengths, counts, 1024))
+    assert planned < 0.97 * filled
+
+
 def test_knapsack_finds_the_most_valuable_sequence():
     lengths, prices = np.array([3, 5, 7]), np.array([3.0, 5.5, 7.4])
     best = max((a * 3.0 + b * 5.5 + c * 7.4) for a in range(6) for b in range(4) for c in range(3) if 3 * a + 5 * b + 7 * c <= 16)
