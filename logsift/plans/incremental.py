@@ -23,6 +23,7 @@ folder holding its current rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from logsift.operators.ingest import REQUEST_COLUMNS, ingest_requests
 from logsift.plans import state
 from logsift.plans.common import write_by_day
 from logsift.plans.line_index import line_bitmaps, new_lines, read_index
+from logsift.session import changed_setting
 from logsift.sources.tables import read_access_lines
 
 @dataclass
@@ -145,6 +147,22 @@ def _files_by_day(spark: SparkSession, state_dir: str, last: dict) -> DataFrame:
                                 F.min("run").alias("oldest"), F.max("run").alias("newest"), F.bit_xor("digest").alias("digest")))
 
 
+def _write_merged(table: DataFrame, files: dict[str, int], path: str) -> None:
+    """Writes the days named in ``files`` as so many files each, every file by a task of its own.
+
+    A task's rows all belong to one folder, so they stream into its file as they
+    arrive and aren't sorted by day first: a task holds no more of a large file than
+    of a small one.
+    """
+    first = dict(zip(files, accumulate(files.values(), initial=0)))
+    count, start = (F.create_map(*(F.lit(x) for pair in d.items() for x in pair))[_day_name()] for d in (files, first))
+    merged = (table.where(count.isNotNull())
+              .withColumn("place", (start + F.pmod(F.xxhash64("file_path", "line_no"), count)).cast("int"))
+              .repartitionById(sum(files.values()), "place").drop("place", "run"))
+    with changed_setting(table.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "1"):
+        merged.write.mode("overwrite").partitionBy("day").parquet(path)
+
+
 def compact_requests(spark: SparkSession, state_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Replace each day's small files by as few as ``target_bytes`` allows, and report them.
 
@@ -162,11 +180,7 @@ def compact_requests(spark: SparkSession, state_dir: str, target_bytes: int = TA
     after = before
     if wanted:
         run = last["run"] + 1
-        files = F.create_map(*(F.lit(x) for pair in wanted.items() for x in pair))[_day_name()]
-        (_live_requests(spark, state_dir, last).where(files.isNotNull())
-         .withColumn("part", F.pmod(F.xxhash64("file_path", "line_no"), files))
-         .repartition(sum(wanted.values()), "day", "part").drop("part", "run")
-         .write.mode("overwrite").partitionBy("day").parquet(f"{state_dir}/requests/run={run}"))
+        _write_merged(_live_requests(spark, state_dir, last), wanted, f"{state_dir}/requests/run={run}")
         merged = {**last, "run": run, "compacted": {**done, **dict.fromkeys(wanted, run)}}
         after = {r.day: r for r in _files_by_day(spark, state_dir, merged).collect()}
         if {d: (r.requests, r.digest) for d, r in before.items()} != {d: (r.requests, r.digest) for d, r in after.items()}:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 from collections import Counter
+from pathlib import Path
 
 from logsift.plans import incremental as INC
 from logsift.plans import jobs as J
@@ -55,6 +56,16 @@ def test_a_small_target_leaves_several_files(spark, odd_dir, scratch_dir):
     assert as_bag((r.request_date, r.files_after) for r in first) == as_bag((r.request_date, r.files_after) for r in second)
 
 
+def test_every_merged_file_is_written_by_its_own_task(spark, odd_dir, scratch_dir):
+    for until in INC.arrival_cutoffs(spark, odd_dir, 3):
+        INC.incremental_ingest_run(spark, odd_dir, scratch_dir, until)
+    report = INC.compact_requests(spark, scratch_dir).collect()
+    files = list(Path(scratch_dir).glob("requests/run=4/day=*/part-*"))
+    assert len(files) == sum(r.files_before > 1 for r in report) > 3
+    assert len({f.name.split("-")[1] for f in files}) == len(files)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_pseudonyms_hide_addresses_and_keep_counts(spark, odd_dir, scratch_dir):
     requests = load_requests(spark, odd_dir)
     key = b"made up for this test"
