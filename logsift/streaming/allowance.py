@@ -7,8 +7,10 @@ fractions are exact.
 
 from __future__ import annotations
 
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import pandas as pd
@@ -17,8 +19,9 @@ from pyspark.sql.streaming.state import GroupState
 
 #: Seconds that a request may come late and still take its place in the order.
 LATENESS_SECONDS = 3600
-STATE_SCHEMA = ("last bigint, left bigint, requests bigint, refused bigint, first_refused bigint, "
-                "settled bigint, seconds array<bigint>, counts array<bigint>")
+#: The clients of a group, one element each, then the requests that aren't settled yet: ``waiting`` of them a client.
+STATE_SCHEMA = ("ip array<string>, last array<bigint>, left array<bigint>, requests array<bigint>, refused array<bigint>, "
+                "first_refused array<bigint>, settled array<bigint>, waiting array<bigint>, seconds array<bigint>, counts array<bigint>")
 ALERT_SCHEMA = "ip string, requests bigint, refused bigint, first_refused bigint"
 
 
@@ -52,32 +55,54 @@ def count_seconds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def follow_allowance(size: int, refill_seconds: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The function that updates one client's allowance in every micro-batch and reports it once requests were refused.
+    """The function that updates allowances in every micro-batch and reports clients once requests were refused.
 
-    Requests of the client's last hour stay in the state as counts per second, as
+    A group is one client, named by its key, or a share of all clients, told apart by
+    column ``ip``.  Shares spare most of what a group costs, which is far more than
+    a client's own work.
+
+    Requests of a client's last hour stay in the state as counts per second, as
     earlier ones may still arrive; what is older is settled.  So the state holds at
-    most 3,600 counts besides those of the newest micro-batch.
+    most 3,600 counts a client besides those of the newest micro-batch.
     """
     def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        done, settled, waiting = Allowance(0, size * refill_seconds), None, Counter()
-        if state.exists:
-            *fields, settled, seconds, counts = state.get
-            done = Allowance(*fields)
-            waiting.update(dict(zip(seconds, counts)))
+        clients = _unpacked(state.get) if state.exists else {}
+        arrived = defaultdict(Counter)
         for chunk in chunks:
-            for second, n in zip(chunk["second"].tolist(), chunk["requests"].tolist()):
-                if settled is None or second >= settled:
-                    waiting[second] += n
-        if not waiting:
-            return
-        horizon = max(waiting) - LATENESS_SECONDS
-        settled = horizon if settled is None else max(settled, horizon)
-        ordered = sorted(waiting.items())
-        done = spend(done, (a for a in ordered if a[0] < settled), size, refill_seconds)
-        ordered = [a for a in ordered if a[0] >= settled]
-        state.update((*done, settled, [second for second, _ in ordered], [n for _, n in ordered]))
-        now = spend(done, ordered, size, refill_seconds)
-        if now.refused:
-            yield pd.DataFrame({"ip": [key[0]], "requests": [now.requests], "refused": [now.refused], "first_refused": [now.first_refused]})
+            ips = chunk["ip"].tolist() if "ip" in chunk else repeat(key[0])
+            for ip, second, n in zip(ips, chunk["second"].tolist(), chunk["requests"].tolist()):
+                arrived[ip][second] += n
+        alerts = []
+        for ip, waiting in arrived.items():
+            done, settled, before = clients.get(ip, (Allowance(0, size * refill_seconds), None, ()))
+            if settled is not None:
+                waiting = Counter({second: n for second, n in waiting.items() if second >= settled})
+                waiting.update(dict(before))
+            horizon = max(waiting) - LATENESS_SECONDS
+            settled = horizon if settled is None else max(settled, horizon)
+            ordered = sorted(waiting.items())
+            cut = bisect_left(ordered, (settled,))
+            done = spend(done, ordered[:cut], size, refill_seconds)
+            clients[ip] = done, settled, ordered[cut:]
+            now = spend(done, ordered[cut:], size, refill_seconds)
+            if now.refused:
+                alerts.append((ip, now.requests, now.refused, now.first_refused))
+        if arrived:
+            state.update(_packed(clients))
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["ip", "requests", "refused", "first_refused"])
 
     return run
+
+
+def _packed(clients: dict[str, tuple[Allowance, int, list[tuple[int, int]]]]) -> tuple[list, ...]:
+    """Clients as the columns of ``STATE_SCHEMA``; the counts of all follow one another."""
+    rows = [(ip, *done, settled, len(waiting)) for ip, (done, settled, waiting) in clients.items()]
+    waiting = [count for *_, counts in clients.values() for count in counts]
+    return *map(list, zip(*rows)), [second for second, _ in waiting], [n for _, n in waiting]
+
+
+def _unpacked(state: tuple[list, ...]) -> dict[str, tuple[Allowance, int, list[tuple[int, int]]]]:
+    *columns, seconds, counts = state
+    waiting = zip(seconds, counts)
+    return {ip: (Allowance(*done), settled, list(islice(waiting, n))) for ip, *done, settled, n in zip(*columns)}

@@ -246,6 +246,9 @@ def read_surge_alerts(spark: SparkSession, sink: str) -> DataFrame:
 
 # Rate-limit alerts ----------------------------------------------------------------------
 
+#: Shares that clients are dealt to.  Each has one state, so a checkpoint is tied to their number.
+CLIENT_SHARES = 1024
+
 
 def start_rate_limit_alerts(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
                             allowance: int = IP_THRESHOLD, refill_seconds: int = 36) -> StreamingQuery:
@@ -256,8 +259,9 @@ def start_rate_limit_alerts(lines: DataFrame, sink: str, checkpoint: str, trigge
     they arrive out of order by up to an hour.
     """
     counted = (timely_requests(lines).select("ip", epoch_seconds("timestamp").alias("second"))
-               .mapInArrow(count_seconds, "ip string, second bigint, requests bigint"))
-    alerts = counted.groupBy("ip").applyInPandasWithState(
+               .mapInArrow(count_seconds, "ip string, second bigint, requests bigint")
+               .withColumn("share", F.pmod(F.xxhash64("ip"), F.lit(CLIENT_SHARES))))
+    alerts = counted.groupBy("share").applyInPandasWithState(
         follow_allowance(allowance, refill_seconds), ALERT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     return _start(alerts, checkpoint, sink, trigger)
 

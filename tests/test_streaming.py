@@ -158,3 +158,24 @@ def test_an_allowance_in_order_equals_a_plain_loop():
     late = [s for k, part in enumerate(parts) for s in part if s < max((x for p in parts[:k] for x in p), default=0) - 3600]
     kept = list((Counter(seconds) - Counter(late)).elements())
     assert tuple(rows[0].iloc[0])[1:] == refusals(kept, 10, 36)
+
+
+def test_clients_that_share_a_group_keep_their_own_allowances():
+    """Made-up requests of 20 clients in three parts, each client in some of them, together and one by one."""
+    draw = random.Random(2)
+    parts = [pd.DataFrame([(f"client {c}", 4000 * k + draw.randrange(6000), draw.randrange(1, 4)) for c in range(20) if (c + k) % 4
+                           for _ in range(c * 5 + 1)], columns=["ip", "second", "requests"]) for k in range(3)]
+
+    def alerts(key, parts):
+        state, latest = SimpleNamespace(exists=False), {}
+        state.update = lambda value: state.__dict__.update(exists=True, get=value)
+        for part in parts:
+            for found in follow_allowance(10, 36)((key,), iter([part[:50], part[50:]]), state):
+                latest.update({r.ip: tuple(r)[1:] for r in found.itertuples(index=False)})
+        return latest
+
+    alone = {}
+    for ip in {ip for part in parts for ip in part["ip"]}:
+        alone |= alerts(ip, [part.loc[part["ip"] == ip, ["second", "requests"]] for part in parts if ip in set(part["ip"])])
+    assert 5 < len(alone) < 20
+    assert alerts(7, parts) == alone
