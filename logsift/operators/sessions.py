unlikely_sessions: read the log once and shuffle each ordering once

Symptom: unlikely_sessions shuffled about ten times its input and parsed the log twice, once for the requests and once for the routes.
Evidence: over 0.06 GB of log lines it wrote 571 MB and read 616 MB in shuffles, from 3,247,404 rows read; the ordered requests were sorted again for every branch, and the days of a client once more for steps between seconds.
Fix: requests and their order within a second are stored once. session_starts also gives the row before in the same session, so days are ordered once, and joins only sessions that run past midnight. Requests are counted as steps plus one, without another join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1213 -> 792 s, shuffle 6.03 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.56 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 5258 -> 3205 s, shuffle 36.96 -> 18.63 GB, spill 0.62 -> 0.00 GB, read 6.66 -> 3.33 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 1443 -> 805 MB; with hot keys, at 1 GB of input CPU 1114 -> 818 s, shuffle 6.03 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.56 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -34,25 +34,31 @@ def _by_day(per_second: DataFrame, gap: int) -> DataFrame:
     return per_second.withColumn("_day", F.explode(days)).withColumn("_context", F.col("_day") != day)
 
 
-def session_starts(per_second: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+def session_starts(per_second: DataFrame, gap: int = SESSION_GAP_SECONDS, previous: str | None = None) -> DataFrame:
     """Add ``session_start`` (epoch seconds) to rows keyed by (ip, sec), one row per pair.
 
     A session starts at a client's first second and after every gap of more
-    than ``gap`` seconds; equal times never split.  A session that runs past
-    midnight takes its start from the last day that opened one.
+    than ``gap`` seconds; equal times never split.  With ``previous``, the name of
+    a column, ``previous`` is its value in the row before of the same session.
+
+    Days are stored in the shared checkpoint folder (an eager job) with the
+    sessions that they open.  Only rows of a session that runs past midnight are
+    joined, to the last day that opened one.
     """
     in_day = Window.partitionBy("ip", "_day").orderBy("sec")
     days_before = Window.partitionBy("ip").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.lag("sec").over(in_day)
-    flagged = (_by_day(per_second, gap)
-               .withColumn("_new", F.when(prev.isNull() | (F.col("sec") - prev > gap), F.col("sec")))
-               .where(~F.col("_context")))
-    opened = (flagged.groupBy("ip", "_day").agg(F.max("_new").alias("_open"))
+    follows = F.col("sec") - F.lag("sec").over(in_day) <= gap
+    linked = {} if previous is None else {"previous": F.when(follows, F.lag(previous).over(in_day))}
+    days = stored_once(_by_day(per_second.where("ip is not null"), gap)
+                       .withColumns({"_new": F.when(follows, None).otherwise(F.col("sec")), **linked})
+                       .where(~F.col("_context"))
+                       .withColumn("session_start", F.max("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+                       .drop("_new", "_context"))
+    opened = (days.groupBy("ip", "_day").agg(F.max("session_start").alias("_open"))
               .withColumn("_open", F.max("_open").over(days_before)))
-    latest = F.max("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
-    return (flagged.join(opened, ["ip", "_day"])
-            .withColumn("session_start", F.coalesce(latest, "_open"))
-            .drop("_new", "_open", "_day", "_context"))
+    carried = (days.where("session_start is null").join(opened, ["ip", "_day"])
+               .withColumn("session_start", F.col("_open")).drop("_open"))
+    return days.where("session_start is not null").unionByName(carried).drop("_day")
 
 
 def ip_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -92,31 +98,28 @@ def unlikely_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS, max_v
     it was.  Sessions of one request have no step and are left out; the lowest means are the most unusual.
 
     Requests are ordered within each second, and seconds within each client's day.
-    Steps are counted by session before they meet their probabilities.
+    Steps are counted by session before they meet their probabilities.  The log is
+    read once, and so is each ordering: what several branches need is stored.
     """
-    timed = stored_once(_timed(requests).select("ip", "sec", "file_path", "line_no", url_path("url").alias("path")))
-    routes = stored_once(fold_routes(requests.select(url_path("url").alias("path")), max_values))
+    log = stored_once(requests.select("ip", epoch_seconds("timestamp").alias("sec"), "file_path", "line_no", url_path("url").alias("path")))
+    routes = stored_once(fold_routes(log.select("path"), max_values))
     total_routes = routes.agg(F.count_distinct("route")).first()[0]
     in_second = Window.partitionBy("ip", "sec").orderBy("file_path", "line_no")
     whole = in_second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = timed.join(routes, "path").select(
-        "ip", "sec", "route", F.lag("route").over(in_second).alias("from_route"), F.row_number().over(in_second).alias("nth"),
-        F.first("route").over(whole).alias("first_route"), F.last("route").over(whole).alias("last_route"), F.count(F.lit(1)).over(whole).alias("n"))
-    starts = stored_once(session_starts(marked.where("nth = 1").select("ip", "sec", "first_route", "last_route", "n"), gap))
-    in_day = Window.partitionBy("ip", "_day").orderBy("sec")
-    across = (_by_day(starts, gap).withColumn("from_route", F.when(F.col("sec") - F.lag("sec").over(in_day) <= gap, F.lag("last_route").over(in_day)))
-              .where(~F.col("_context") & F.col("from_route").isNotNull())
-              .select("ip", "session_start", "from_route", F.col("first_route").alias("to_route")))
-    inside = (marked.where("from_route is not null").join(starts.select("ip", "sec", "session_start"), ["ip", "sec"])
+    marked = stored_once(log.where("sec is not null").join(routes, "path").select(
+        "ip", "sec", "route", F.lag("route").over(in_second).alias("from_route"),
+        F.last("route").over(whole).alias("last_route"), F.count(F.lit(1)).over(whole).alias("n")))
+    starts = session_starts(marked.where("from_route is null").drop("from_route"), gap, previous="last_route")
+    across = starts.where("previous is not null").select("ip", "session_start", F.col("previous").alias("from_route"), F.col("route").alias("to_route"))
+    inside = (marked.where("from_route is not null").join(starts.where("n > 1").select("ip", "sec", "session_start"), ["ip", "sec"])
               .select("ip", "session_start", "from_route", F.col("route").alias("to_route")))
     steps = stored_once(inside.union(across).groupBy("ip", "session_start", "from_route", "to_route").agg(F.count(F.lit(1)).alias("steps")))
     pairs = steps.groupBy("from_route", "to_route").agg(F.sum("steps").alias("seen"))
     origins = pairs.groupBy("from_route").agg(F.sum("seen").alias("left"))
     chances = pairs.join(origins, "from_route").select("from_route", "to_route", F.ln((F.col("seen") + 1) / (F.col("left") + total_routes)).alias("log_chance"))
-    scored = (steps.join(chances, ["from_route", "to_route"]).groupBy("ip", "session_start")
-              .agg((F.sum(F.col("steps") * F.col("log_chance")) / F.sum("steps")).alias("mean_log_probability")))
-    sizes = starts.groupBy("ip", "session_start").agg(F.sum("n").alias("requests"))
-    return scored.join(sizes, ["ip", "session_start"]).select("ip", F.timestamp_seconds("session_start").alias("session_start"), "requests", "mean_log_probability")
+    return (steps.join(chances, ["from_route", "to_route"]).groupBy("ip", "session_start")
+            .agg((F.sum("steps") + 1).alias("requests"), (F.sum(F.col("steps") * F.col("log_chance")) / F.sum("steps")).alias("mean_log_probability"))
+            .select("ip", F.timestamp_seconds("session_start").alias("session_start"), "requests", "mean_log_probability"))
 
 
 def url_transitions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
