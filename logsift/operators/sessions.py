ip_sessions: give URLs their session without joining all of them

Symptom: ip_sessions shuffled about eight times its input to count the different URLs of each session.
Evidence: over 0.06 GB of log lines it wrote 437 MB and read 463 MB in shuffles. It joined every URL to its session on client and second, counted sessions and URLs apart and joined the two results.
Fix: the first URL of a second now goes with the second when sessions are found, so only further URLs of the same second are joined, and one aggregation counts requests, errors and URLs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 845 -> 703 s, shuffle 4.65 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 394 -> 336 MB; at 6 GB of input CPU 4345 -> 2773 s, shuffle 28.75 -> 19.40 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.33 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 789 -> 537 MB; with hot keys, at 1 GB of input CPU 916 -> 642 s, shuffle 4.65 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 394 -> 336 MB.

@@ -64,25 +64,25 @@ def session_starts(per_second: DataFrame, gap: int = SESSION_GAP_SECONDS, previo
 def ip_sessions(requests: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per client session: start, end, requests, errors, distinct URLs and duration in seconds.
 
-    The log is read once, into per-(ip, second, url) counts, which are stored in
-    the shared checkpoint folder (an eager job), so the branches below read them
-    instead of the log and the lineage is cut.  Session bounds come
-    from their per-second sums, and distinct URLs from joining the counts to
-    their session on (ip, second) -- a key spread over seconds, so even a hot
-    client's rows are split.
+    The log is read once.  Its requests are brought together by (ip, second), a key
+    that splits even a hot client's rows, and stored in the shared checkpoint
+    folder (an eager job) as the different URLs of each second.  The first one
+    carries the second's counts and is given its session with the client's day;
+    only the others are joined to it.
     """
-    base = stored_once(_timed(requests).groupBy("ip", "sec", "url")
-                       .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_error()).alias("e")))
-    per_second = base.groupBy("ip", "sec").agg(F.sum("n").alias("n"), F.sum("e").alias("e"))
-    starts = session_starts(per_second, gap)
-    sessions = (starts.groupBy("ip", "session_start")
-                .agg(F.max("sec").alias("session_end"), F.sum("n").alias("requests"),
-                     F.sum("e").alias("errors")))
-    urls = (base.select("ip", "sec", "url")
-            .join(starts.select("ip", "sec", "session_start"), ["ip", "sec"])
-            .groupBy("ip", "session_start")
-            .agg(F.count_distinct("url").alias("distinct_urls")))
-    return (sessions.join(urls, ["ip", "session_start"])
+    in_second = Window.partitionBy("ip", "sec").orderBy("url")
+    whole = in_second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    urls = stored_once(_timed(requests)
+                       .select("ip", "sec", "url", F.row_number().over(in_second).alias("nth"),
+                               F.col("url").eqNullSafe(F.lag("url").over(in_second)).alias("repeated"),
+                               F.count(F.lit(1)).over(whole).alias("n"), F.count_if(is_error()).over(whole).alias("e"))
+                       .where("nth = 1 or not repeated").drop("repeated"))
+    starts = session_starts(urls.where("nth = 1").drop("nth"), gap)
+    others = (urls.where("nth > 1").select("ip", "sec", "url", F.lit(0).alias("n"), F.lit(0).alias("e"))
+              .join(starts.where("n > 1").select("ip", "sec", "session_start"), ["ip", "sec"]))
+    return (starts.unionByName(others).groupBy("ip", "session_start")
+            .agg(F.max("sec").alias("session_end"), F.sum("n").alias("requests"),
+                 F.sum("e").alias("errors"), F.count_distinct("url").alias("distinct_urls"))
             .select("ip",
                     F.timestamp_seconds("session_start").alias("session_start"),
                     F.timestamp_seconds("session_end").alias("session_end"),

@@ -67,3 +67,17 @@ def test_likelihoods_of_requests_without_client_time_or_url(spark):
     found = unlikely_sessions(requests.withColumn("timestamp", F.timestamp_seconds("at"))).collect()
     assert [(r.ip, r.requests) for r in found] == [("a", 3)]
     assert math.isclose(found[0].mean_log_probability, math.log(2 / 4))
+
+
+def test_sessions_and_their_urls_are_counted_together(spark, small_dir, stored_plans):
+    plan = ip_sessions(load_requests(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [") < plan.index("Join ")
+    assert sum(stored.count("FileScan parquet") for stored in stored_plans) == 1
+
+
+def test_sessions_of_requests_without_client_time_or_url(spark):
+    rows = [("a", 10, "/x", 200), ("a", 10, "/x", 404), ("a", 10, "/y", 200), ("a", 10, None, 200), ("a", 10, None, 500), ("a", 20, "/y", 200),
+            ("a", None, "/z", 200), (None, 5, "/x", 200), ("b", 1, None, None)]
+    requests = spark.createDataFrame(rows, "ip string, at bigint, url string, status int").withColumn("timestamp", F.timestamp_seconds("at"))
+    found = {(r.ip, r.requests, r.errors, r.distinct_urls, r.duration_seconds) for r in ip_sessions(requests).collect()}
+    assert found == {("a", 6, 2, 2, 10), ("b", 1, 0, 0, 0)}
